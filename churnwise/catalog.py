@@ -12,10 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnwise.operators import (aggregates, columns, dedup, drift, encoding, joins, prepare,
+                                 quality, quantiles, sampling)
+from churnwise.operators.synthetic import backfill_missing_columns as _backfill
 from churnwise.plans import churn
-from churnwise.operators import joins
-from churnwise.sources.tables import read_table
+from churnwise.plans import features as feats
+from churnwise.session import fresh_path, work_path
+from churnwise.sources.tables import distinct_by_key, read_table, read_tables
 
 # Evaluation date for labels and recency: the day after the last order day
 # covered by the shop exports.
@@ -71,3 +76,254 @@ def join_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with each of its orders; customers without orders once."""
     return joins.join_customer_orders(_t(spark, folder, "customers"),
                                       _t(spark, folder, "customer_orders"))
+
+
+# --- preparation, profiling and quality --------------------------------------
+CUSTOMER_FEATURE_NUMERIC = ["total_orders", "avg_order_value", "days_since_last_order", "churned"]
+ORDER_VALUE_EDGES = [0.0, 25.0, 50.0, 100.0, 250.0, 1000.0, 100000.0]
+APPROX_QS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+QUARTILES_AND_EXTREMES = [0.0, 0.25, 0.5, 0.75, 1.0]
+SAMPLE_ROWS = 10_000
+LIMIT_ROWS = 100_000
+SHOP_KEYS = {"customers": "customer_id", "products": "product_id",
+             "customer_orders": "order_id", "order_items": "order_item_id"}
+
+_clean_cache: dict[tuple, str] = {}
+
+
+def _distinct_customers(spark, folder):
+    return distinct_by_key(_t(spark, folder, "customers"), "customer_id")
+
+
+def _distinct_orders(spark, folder):
+    return distinct_by_key(_t(spark, folder, "customer_orders"), "order_id")
+
+
+def transform_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Model input from the extract; the transformed table is written and read back."""
+    out = fresh_path(spark, "transformed_features")
+    feats.transform_features(customer_features(spark, folder, as_of)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quality gate on the model input; fails on the first failed check."""
+    return quality.validate_features(transform_features(spark, folder, as_of), strict=True)
+
+
+def churn_feature_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                      output: str | None = None) -> DataFrame:
+    """Extract, transform, gate and publish the model-input table."""
+    output = output or work_path(spark, "published", "model_input")
+    table = feats.transform_features(customer_features(spark, folder, as_of))
+    return feats.publish_validated(table, output, fresh_path(spark, "model_input_staging"))
+
+
+def clean_features_path(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> str:
+    """Build (once per application) the clean training table and return its folder."""
+    key = (spark.sparkContext.applicationId, folder, str(as_of))
+    if key not in _clean_cache:
+        base = fresh_path(spark, "clean_features")
+        feats.write_clean_features(spark, customer_features(spark, folder, as_of), base)
+        _clean_cache[key] = base
+    return _clean_cache[key]
+
+
+def clean_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The training table and drift baseline, as written with its header."""
+    return feats.read_clean_features(spark, clean_features_path(spark, folder, as_of))
+
+
+def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct countries numbered 0..n−1 in code-point order."""
+    return encoding.category_dictionary(_distinct_customers(spark, folder), "country")
+
+
+def categorical_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Country code per customer, -1 for a missing country."""
+    return encoding.categorical_codes(_distinct_customers(spark, folder).select("customer_id", "country"),
+                                      "country", "country_code").select("customer_id", "country_code")
+
+
+def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Country and opt-in with NULL replaced by each column's mode."""
+    df = _distinct_customers(spark, folder).select("customer_id", "country", "marketing_opt_in")
+    filled, _ = encoding.impute_mode(df, ["country", "marketing_opt_in"])
+    return filled
+
+
+def label_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-point rank of the mode-filled country per customer."""
+    df = _distinct_customers(spark, folder).select("customer_id", "country")
+    filled, _ = encoding.impute_mode(df, ["country"])
+    coded, _ = encoding.label_encode(filled, "country", "country_encoded")
+    return coded.select("customer_id", "country_encoded")
+
+
+def signup_date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient signup date with year and month defaults."""
+    df = _distinct_customers(spark, folder).select("customer_id", "signup_date")
+    return feats.signup_date_parts(df).select("customer_id", "signup_day", "signup_year", "signup_month")
+
+
+def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
+    """Which numeric extract columns an earlier column correlates with above 0.95."""
+    df = customer_features(spark, folder)
+    return prepare.prune_report(df, ["customer_id", *CUSTOMER_FEATURE_NUMERIC])
+
+
+def filter_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose completed-order count lies inside the 1.5·IQR fences."""
+    return prepare.filter_iqr_outliers(customer_features(spark, folder), "total_orders")
+
+
+def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """z-scores of the clean numeric features (NULL columns for pruned ones)."""
+    df = clean_features(spark, folder)
+    cols = [c for c in feats.PRUNE_CANDIDATES if c in df.columns]
+    stats = prepare.fit_standard_scaler(df, cols)
+    return df.select("customer_id", *[
+        (prepare.standardized(c, *stats[c]) if c in stats else F.lit(None).cast("double")).alias(f"{c}_z")
+        for c in feats.PRUNE_CANDIDATES])
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """|Pearson r| of every pair of numeric extract columns."""
+    return aggregates.correlation_matrix(customer_features(spark, folder), CUSTOMER_FEATURE_NUMERIC)
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of every numeric column of the extract."""
+    df = customer_features(spark, folder)
+    return aggregates.describe_numeric(df, columns.numeric_columns(df))
+
+
+def column_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent value of every customers column, rows as stored."""
+    return aggregates.column_modes(_t(spark, folder, "customers"))
+
+
+def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles and extremes of order totals."""
+    df = _distinct_orders(spark, folder).select(F.col("order_total").cast("double").alias("order_total"))
+    return quantiles.exact_quantiles(df, "order_total", QUARTILES_AND_EXTREMES)
+
+
+def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of the unit price of all order lines."""
+    df = _t(spark, folder, "order_items").select(F.col("unit_price").cast("double").alias("unit_price"))
+    return quantiles.approx_quantiles(df, "unit_price", APPROX_QS)
+
+
+def histogram_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per order-value band, empty bands included."""
+    df = _distinct_orders(spark, folder).select(F.col("order_total").cast("double").alias("order_total"))
+    return aggregates.histogram_counts(df, "order_total", ORDER_VALUE_EDGES)
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of every shop table."""
+    return aggregates.null_counts(read_tables(spark, folder))
+
+
+def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row, column and cell counts of each shop table."""
+    return aggregates.table_shape(spark, read_tables(spark, folder))
+
+
+def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count per shop table and whether it has rows."""
+    return quality.check_not_empty(read_tables(spark, folder))
+
+
+def dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers table without identical rows."""
+    return dedup.dedup_rows(_t(spark, folder, "customers"))
+
+
+def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One order line per line key, the first by order, product, quantity, price."""
+    return dedup.dedup_by_key(_t(spark, folder, "order_items"), "order_item_id",
+                              ["order_id", "product_id", "quantity", "unit_price"])
+
+
+def limit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100,000 customers with the smallest ids, copies removed."""
+    return sampling.limit_rows(_distinct_customers(spark, folder), LIMIT_ROWS, ["customer_id"])
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded sample of 10,000 clean training rows."""
+    return sampling.sample_rows(clean_features(spark, folder), SAMPLE_ROWS, "customer_id")
+
+
+def require_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence of the six columns the transform needs in the extract."""
+    df = customer_features(spark, folder)
+    columns.require_columns(df, feats.REQUIRED_FEATURE_COLUMNS)
+    return columns.required_column_report(df, feats.REQUIRED_FEATURE_COLUMNS)
+
+
+def select_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric columns of the extract, in schema order."""
+    return columns.numeric_column_report(customer_features(spark, folder))
+
+
+def split_features_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature array and label per clean training row."""
+    return columns.split_features_label(clean_features(spark, folder))
+
+
+def check_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn labels in {0, 1} and order statuses in the known vocabulary."""
+    return quality.check_allowed_values({
+        "churned": (customer_features(spark, folder), "churned", quality.CHURN_LABELS),
+        "status": (_t(spark, folder, "customer_orders"), "status", quality.ORDER_STATUSES),
+    })
+
+
+def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line keys that occur more than once."""
+    return quality.repeated_keys(_t(spark, folder, "order_items"), "order_item_id")
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and repeated primary keys per shop table."""
+    tables = read_tables(spark, folder, list(SHOP_KEYS))
+    return quality.check_primary_keys({n: (tables[n], k) for n, k in SHOP_KEYS.items()})
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Key and reference defects across the shop tables."""
+    return quality.data_quality_report(read_tables(spark, folder, list(SHOP_KEYS)), SHOP_KEYS)
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose reference names no parent row."""
+    return joins.foreign_key_orphans(read_tables(spark, folder, list(SHOP_KEYS)))
+
+
+def baseline_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantile bins of the drift baseline's order count."""
+    return drift.baseline_bins(clean_features(spark, folder), "total_orders", drift.DEFAULT_BINS)
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-side membership per clean training row (seed 42, 20% test)."""
+    return sampling.split_assignment(clean_features(spark, folder))
+
+
+def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = sampling.train_test_split(clean_features(spark, folder))
+    return train
+
+
+def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Three class-balanced folds over the training rows."""
+    return sampling.stratified_folds(training_rows(spark, folder), "churned").select("customer_id", "fold")
+
+
+def backfill_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in order counts and labels for a table that lacks them (opt-in)."""
+    df = dedup.dedup_rows(_t(spark, folder, "customers"))
+    return _backfill(df).select("customer_id", "total_orders", "churned")
