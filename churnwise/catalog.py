@@ -10,15 +10,19 @@ thresholds, bins) default to the values the churn workflow uses.
 from __future__ import annotations
 
 import datetime as dt
+import json as _json
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import (aggregates, columns, dedup, drift, encoding, joins, prepare,
                                  quality, quantiles, sampling)
 from churnwise.operators.synthetic import backfill_missing_columns as _backfill
-from churnwise.plans import churn
+from churnwise.plans import churn, scoring, training
 from churnwise.plans import features as feats
+from churnwise.sources import feature_column
+from churnwise.streaming import scoring_stream
 from churnwise.session import fresh_path, work_path
 from churnwise.sources.tables import distinct_by_key, read_table, read_tables
 
@@ -327,3 +331,217 @@ def backfill_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in order counts and labels for a table that lacks them (opt-in)."""
     df = dedup.dedup_rows(_t(spark, folder, "customers"))
     return _backfill(df).select("customer_id", "total_orders", "churned")
+
+
+# --- training, scoring, streaming and drift ----------------------------------
+
+_model_cache: dict[tuple, dict] = {}
+
+
+def _training_key(spark: SparkSession, folder: str, as_of) -> tuple:
+    return (spark.sparkContext.applicationId, folder, str(as_of))
+
+
+def training_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> dict:
+    """Train every candidate once per application and save the best pipeline.
+
+    The winner is saved as a ``PipelineModel`` (feature list, order and
+    scaling inside) with the clean-table preparation state beside it.
+    """
+    key = _training_key(spark, folder, as_of)
+    if key not in _model_cache:
+        base = clean_features_path(spark, folder, as_of)
+        run = training.train_candidates(feats.read_clean_features(spark, base))
+        best = training.choose_best(run["accuracy"])
+        model_path = fresh_path(spark, "churn_model")
+        run["fitted"][best].write().overwrite().save(f"{model_path}/pipeline")
+        state = feats.read_clean_state(spark, base)
+        state.update({"model_name": best, "features": run["features"],
+                      "params": run["params"][best]})
+        spark.createDataFrame([(_json.dumps(state, default=str),)], "state string") \
+            .coalesce(1).write.mode("overwrite").text(f"{model_path}/preparation")
+        run["best"], run["model_path"] = best, model_path
+        _model_cache[key] = run
+    return _model_cache[key]
+
+
+def saved_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> PipelineModel:
+    """The saved best model (trained first if this application has none)."""
+    return PipelineModel.load(f"{training_run(spark, folder, as_of)['model_path']}/pipeline")
+
+
+def model_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout accuracy of each candidate, its majority rate and the chosen best."""
+    run = training_run(spark, folder)
+    rows = [(name, float(run["accuracy"][name]), run["majority_rate"], name == run["best"])
+            for name in training.MODEL_NAMES]
+    return spark.createDataFrame(rows, "model_name string, accuracy double, majority_rate double, "
+                                       "is_best boolean")
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candidate's position, name, parameters and holdout accuracy."""
+    run = training_run(spark, folder)
+    rows = [(i, name, run["params"][name], float(run["accuracy"][name]))
+            for i, name in enumerate(training.MODEL_NAMES)]
+    return spark.createDataFrame(rows, "position int, model_name string, "
+                                       "params map<string,string>, accuracy double")
+
+
+def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean three-fold accuracy per forest grid point and the chosen one."""
+    rows = [(r["num_trees"], r["max_depth"], r["mean_accuracy"], r["is_best"])
+            for r in training_run(spark, folder)["grid"]]
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, "
+                                       "is_best boolean")
+
+
+def _test_predictions(spark: SparkSession, folder: str, model) -> DataFrame:
+    run = training_run(spark, folder)
+    return training.predictions(model, run["test"]).select("customer_id", "prediction", "probability")
+
+
+def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout predictions of the standardized L2 logistic regression."""
+    return _test_predictions(spark, folder, training_run(spark, folder)["fitted"]["LogisticRegression"])
+
+
+def train_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout predictions of the fully grown Gini tree."""
+    return _test_predictions(spark, folder, training_run(spark, folder)["fitted"]["DecisionTree"])
+
+
+def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout predictions of a 100-tree bootstrapped forest (√features per split)."""
+    run = training_run(spark, folder)
+    train = run["train"]
+    model = training.scaled_pipeline(run["features"], training.random_forest(100)).fit(train)
+    return _test_predictions(spark, folder, model)
+
+
+def fit_scaled_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaling statistics held by the fitted unit: training rows only."""
+    run = training_run(spark, folder)
+    rows = training.scaler_statistics(run["train"], run["features"])
+    return spark.createDataFrame(rows, "feature_name string, mean double, std double")
+
+
+def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout probabilities of the winner before saving and after reloading."""
+    run = training_run(spark, folder)
+    before = run["fitted"][run["best"]]
+    after = PipelineModel.load(f"{run['model_path']}/pipeline")
+    if training.model_features(after) != training.model_features(before):
+        raise RuntimeError("the reloaded model changed its feature list")
+    p0 = training.predictions(before, run["test"]).select("customer_id", F.col("probability").alias("probability_before"))
+    p1 = training.predictions(after, run["test"]).select("customer_id", F.col("probability").alias("probability_after"))
+    return p0.join(p1, "customer_id")
+
+
+def validate_scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored request with its rejection reason or typed values;
+    accepted and rejected rows are also written to their own tables."""
+    requests = _t(spark, folder, "score_requests")
+    accepted, rejected = scoring.split_scoring_rows(requests)
+    out = fresh_path(spark, "scoring_rows")
+    accepted.write.mode("overwrite").parquet(f"{out}/accepted")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return scoring.validate_scoring_rows(requests)
+
+
+def align_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted requests as model-scale inputs in the model's column order."""
+    accepted, _ = scoring.split_scoring_rows(_t(spark, folder, "score_requests"))
+    return scoring.align_scoring_features(accepted)
+
+
+def score_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every distinct request with the saved model; rejects are written aside."""
+    model = saved_model(spark, folder)
+    scores, rejects = scoring.score_requests_batch(_t(spark, folder, "score_requests"), model)
+    rejects.write.mode("overwrite").parquet(fresh_path(spark, "request_rejects"))
+    return scores
+
+
+def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming scorer run over all arrivals; returns its output table."""
+    model = saved_model(spark, folder)
+    out, ckpt = fresh_path(spark, "request_stream"), fresh_path(spark, "request_stream_ckpt")
+    stream = scoring_stream.request_stream(spark, folder, "score_requests.parquet")
+    scoring_stream.run_scoring_stream(stream, out, ckpt, model).awaitTermination()
+    return scoring_stream.read_stream_output(spark, out, "scores", scoring_stream.SCORES_SCHEMA)
+
+
+def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The live log appended by the request stream: accepted inputs, model scale."""
+    out, ckpt = fresh_path(spark, "prediction_log"), fresh_path(spark, "prediction_log_ckpt")
+    stream = scoring_stream.request_stream(spark, folder, "score_requests.parquet")
+    scoring_stream.run_scoring_stream(stream, out, ckpt, None).awaitTermination()
+    return scoring_stream.read_stream_output(spark, out, "log", scoring_stream.LOG_SCHEMA)
+
+
+def _live_log_path(spark: SparkSession, folder: str) -> str:
+    path = fresh_path(spark, "live_log")
+    scoring.prediction_log(_t(spark, folder, "score_requests")).write.mode("overwrite").parquet(path)
+    return path
+
+
+def drift_check(spark: SparkSession, folder: str, column: str = "total_orders",
+                bins: int = drift.DEFAULT_BINS, threshold: float = drift.DRIFT_THRESHOLD) -> DataFrame:
+    """PSI of the live log against the training baseline on one column, with the drift flag."""
+    base = clean_features_path(spark, folder)
+    baseline = feature_column.load_feature_column(spark, f"{base}/table", column, "csv",
+                                                  schema=feats.CLEAN_SCHEMA)
+    live = feature_column.load_feature_column(spark, _live_log_path(spark, folder), column, "parquet")
+    return drift.population_stability_index(baseline, live, "value", bins, threshold).withColumn(
+        "column_name", F.lit(column))
+
+
+def population_stability_index(spark: SparkSession, folder: str) -> DataFrame:
+    """PSI of every model feature, live requests against the baseline."""
+    baseline = clean_features(spark, folder)
+    live = spark.read.parquet(_live_log_path(spark, folder))
+    return drift.psi_per_column(baseline, live, feats.PRUNE_CANDIDATES)
+
+
+def approx_population_stability_index(spark: SparkSession, folder: str) -> DataFrame:
+    """PSI with approximate baseline quantiles, reporting the edges used."""
+    baseline = clean_features(spark, folder)
+    live = spark.read.parquet(_live_log_path(spark, folder))
+    return drift.population_stability_index(baseline, live, "total_orders", approximate=True,
+                                            with_edges=True)
+
+
+def stream_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Final PSI row of the streaming drift monitor after all arrivals."""
+    out, ckpt = fresh_path(spark, "drift_monitor"), fresh_path(spark, "drift_monitor_ckpt")
+    stream = scoring_stream.request_stream(spark, folder, "score_requests.parquet")
+    scoring_stream.run_drift_monitor(stream, clean_features(spark, folder), "total_orders",
+                                     out, ckpt).awaitTermination()
+    return spark.read.parquet(f"{out}/latest").select("column_name", "psi", "bins_used", "drift")
+
+
+def score_customer_base(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                        output: str | None = None) -> DataFrame:
+    """Every customer scored with the saved model; the risk table is replaced."""
+    model = saved_model(spark, folder, as_of)
+    transformed = feats.transform_features(customer_features(spark, folder, as_of))
+    output = output or work_path(spark, "published", "customer_risk")
+    scoring.score_customers(transformed, model).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
+def risk_tier_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored customers per risk tier with share and planned action."""
+    return scoring.risk_tier_report(score_customer_base(spark, folder))
+
+
+def retention_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-way retention decision per scored customer."""
+    return scoring.retention_actions(score_customer_base(spark, folder))
+
+
+def retention_campaign_list(spark: SparkSession, folder: str) -> DataFrame:
+    """High-risk customers ranked for the retention offer."""
+    return scoring.retention_campaign_list(score_customer_base(spark, folder),
+                                           _t(spark, folder, "customers"))
