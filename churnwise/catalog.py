@@ -21,7 +21,7 @@ from churnwise.operators import (aggregates, columns, dedup, drift, encoding, jo
 from churnwise.operators.synthetic import backfill_missing_columns as _backfill
 from churnwise.plans import churn, scoring, training
 from churnwise.plans import features as feats
-from churnwise.sources import feature_column
+from churnwise.sources import csv_io, feature_column, typed_tables
 from churnwise.streaming import scoring_stream
 from churnwise.session import fresh_path, work_path
 from churnwise.sources.tables import distinct_by_key, read_table, read_tables
@@ -545,3 +545,30 @@ def retention_campaign_list(spark: SparkSession, folder: str) -> DataFrame:
     """High-risk customers ranked for the retention offer."""
     return scoring.retention_campaign_list(score_customer_base(spark, folder),
                                            _t(spark, folder, "customers"))
+
+
+# --- sources and sinks -------------------------------------------------------
+
+
+def load_feature_column(spark: SparkSession, folder: str, table: str = "customer_orders",
+                        column: str = "order_total") -> DataFrame:
+    """One named column of a stored table as ``value`` (double), every stored row."""
+    return feature_column.load_feature_column(spark, f"{folder.rstrip('/')}/{table}.parquet",
+                                              column, "parquet")
+
+
+def write_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature extract written as CSV with a header and read back unchanged."""
+    return csv_io.csv_round_trip(customer_features(spark, folder), fresh_path(spark, "features_csv"))
+
+
+def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict typed load of the four shop tables; fails on any bad value or key."""
+    tables = read_tables(spark, folder, typed_tables.TABLE_ORDER)
+    return typed_tables.load_typed_tables(spark, tables, fresh_path(spark, "typed_tables"))
+
+
+def load_typed_tables_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed load that sets aside rows breaking types or keys; counts per outcome."""
+    tables = read_tables(spark, folder, typed_tables.TABLE_ORDER)
+    return typed_tables.load_with_rejects(spark, tables, fresh_path(spark, "typed_tables"))

@@ -27,10 +27,16 @@ def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     compares field by field with NULL lowest, and the aggregate is computed
     partially before the shuffle, which keeps hot keys cheap.
     """
-    order_cols = [_as_col(c) for c in order]
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order_cols)],
-                      *[F.col(c).alias(c) for c in rest])
+    named = [c for c in order if isinstance(c, str)]
+    extra = [_as_col(c).alias(f"__o{i}") for i, c in enumerate(order) if not isinstance(c, str)]
+    if extra:
+        packed = F.struct(*[_as_col(c).alias(f"__o{i}") for i, c in enumerate(order)],
+                          *[F.col(c).alias(c) for c in rest])
+    else:
+        # Plain column names: the row itself, order columns first, is the sort key.
+        packed = F.struct(*[F.col(c).alias(c) for c in named],
+                          *[F.col(c).alias(c) for c in rest if c not in named])
     return (df.groupBy(*keys).agg(F.min(packed).alias("__first"))
             .select(*keys, *[F.col(f"__first.{c}").alias(c) for c in rest])
             .select(*df.columns))
