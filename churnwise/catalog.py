@@ -76,6 +76,11 @@ def churn_label_comparison(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
                                         _t(spark, folder, "customer_orders"), as_of)
 
 
+def churn_rate_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Churn rate and order activity per stored country value."""
+    return churn.churn_rate_by_country(customer_features(spark, folder, as_of))
+
+
 def join_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with each of its orders; customers without orders once."""
     return joins.join_customer_orders(_t(spark, folder, "customers"),

@@ -145,4 +145,19 @@ def churn_label_comparison(customers: DataFrame, orders: DataFrame, as_of) -> Da
 
 __all__ = ["customer_order_stats", "churn_report_join_first", "churn_report_preaggregated",
            "customer_features", "training_extract", "recency_days", "churn_label_comparison",
-           "clean_orders", "mean_as_double", "timestamp_ntz_lit", "churn_cutoff"]
+           "churn_rate_by_country", "clean_orders", "mean_as_double", "timestamp_ntz_lit",
+           "churn_cutoff"]
+
+
+def churn_rate_by_country(features: DataFrame) -> DataFrame:
+    """Per stored country value (NULL as its own group): customers, churned
+    customers, churn rate and mean completed orders, from the feature extract.
+
+    One map-side combined aggregate; the country column is low-cardinality
+    but a dominant country costs only one partial row per task.
+    """
+    return features.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("churned").cast("long").alias("churned_customers"),
+        F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+        F.avg(F.col("total_orders").cast("double")).alias("avg_total_orders"))

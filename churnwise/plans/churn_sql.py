@@ -104,3 +104,8 @@ o AS (SELECT DISTINCT * FROM customer_orders WHERE customer_id IS NOT NULL)
 SELECT c.customer_id, c.country, o.order_id, o.order_date, o.status, o.order_total
 FROM c LEFT JOIN o ON c.customer_id = o.customer_id
 """
+
+CHURN_RATE_BY_COUNTRY_SQL = "SELECT country, CAST(count(*) AS BIGINT) AS customers, " \
+    "CAST(sum(churned) AS BIGINT) AS churned_customers, avg(CAST(churned AS DOUBLE)) AS churn_rate, " \
+    "avg(CAST(total_orders AS DOUBLE)) AS avg_total_orders FROM (" + CUSTOMER_FEATURES_SQL + \
+    ") GROUP BY country"

@@ -149,7 +149,8 @@ def grid_search_forest(train: DataFrame, features: list[str], parallelism: int =
     rf = random_forest()
     grid = (ParamGridBuilder().addGrid(rf.numTrees, FOREST_TREES)
             .addGrid(rf.maxDepth, FOREST_DEPTHS).build())
-    folded = stratified_folds(train, "label")
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
+    folded = stratified_folds(train, "label").repartition(parts, KEY)
     cv = CrossValidator(estimator=scaled_pipeline(features, rf), estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(
                             metricName="accuracy", labelCol="label", predictionCol="prediction"),
@@ -173,7 +174,10 @@ def train_candidates(clean: DataFrame, parallelism: int = 4) -> dict:
     """
     data = with_label(clean)
     train, test = train_test_split(data)
-    train = train.cache()
+    # Iterative fits scan the training rows many times: spread them over every
+    # core (a small baseline file may arrive as one partition) and keep them cached.
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
+    train = train.repartition(parts, KEY).cache()
     try:
         features = feature_list(clean)
         n_train = train.count()
