@@ -24,7 +24,7 @@ from churnwise.plans import features as feats
 from churnwise.sources import csv_io, feature_column, typed_tables
 from churnwise.streaming import scoring_stream
 from churnwise.session import fresh_path, work_path
-from churnwise.sources.tables import distinct_by_key, read_table, read_tables
+from churnwise.sources.tables import drop_copies, read_table, read_tables
 
 # Evaluation date for labels and recency: the day after the last order day
 # covered by the shop exports.
@@ -100,12 +100,16 @@ SHOP_KEYS = {"customers": "customer_id", "products": "product_id",
 _clean_cache: dict[tuple, str] = {}
 
 
-def _distinct_customers(spark, folder):
-    return distinct_by_key(_t(spark, folder, "customers"), "customer_id")
+def _distinct_customers(spark, folder, *columns):
+    """Customers once each, reading only ``columns`` (all when none are named)."""
+    df = _t(spark, folder, "customers")
+    return drop_copies(df.select(*columns) if columns else df)
 
 
-def _distinct_orders(spark, folder):
-    return distinct_by_key(_t(spark, folder, "customer_orders"), "order_id")
+def _distinct_orders(spark, folder, *columns):
+    """Orders once each, reading only ``columns`` plus the order key."""
+    df = _t(spark, folder, "customer_orders")
+    return drop_copies(df.select("order_id", *columns) if columns else df)
 
 
 def transform_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -145,25 +149,26 @@ def clean_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct countries numbered 0..n−1 in code-point order."""
-    return encoding.category_dictionary(_distinct_customers(spark, folder), "country")
+    return encoding.category_dictionary(_distinct_customers(spark, folder, "customer_id", "country"),
+                                        "country")
 
 
 def categorical_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Country code per customer, -1 for a missing country."""
-    return encoding.categorical_codes(_distinct_customers(spark, folder).select("customer_id", "country"),
+    return encoding.categorical_codes(_distinct_customers(spark, folder, "customer_id", "country"),
                                       "country", "country_code").select("customer_id", "country_code")
 
 
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Country and opt-in with NULL replaced by each column's mode."""
-    df = _distinct_customers(spark, folder).select("customer_id", "country", "marketing_opt_in")
+    df = _distinct_customers(spark, folder, "customer_id", "country", "marketing_opt_in")
     filled, _ = encoding.impute_mode(df, ["country", "marketing_opt_in"])
     return filled
 
 
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Code-point rank of the mode-filled country per customer."""
-    df = _distinct_customers(spark, folder).select("customer_id", "country")
+    df = _distinct_customers(spark, folder, "customer_id", "country")
     filled, _ = encoding.impute_mode(df, ["country"])
     coded, _ = encoding.label_encode(filled, "country", "country_encoded")
     return coded.select("customer_id", "country_encoded")
@@ -171,7 +176,7 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def signup_date_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient signup date with year and month defaults."""
-    df = _distinct_customers(spark, folder).select("customer_id", "signup_date")
+    df = _distinct_customers(spark, folder, "customer_id", "signup_date")
     return feats.signup_date_parts(df).select("customer_id", "signup_day", "signup_year", "signup_month")
 
 
@@ -214,7 +219,8 @@ def column_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quartiles and extremes of order totals."""
-    df = _distinct_orders(spark, folder).select(F.col("order_total").cast("double").alias("order_total"))
+    df = _distinct_orders(spark, folder, "order_total").select(
+        F.col("order_total").cast("double").alias("order_total"))
     return quantiles.exact_quantiles(df, "order_total", QUARTILES_AND_EXTREMES)
 
 
@@ -226,7 +232,8 @@ def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per order-value band, empty bands included."""
-    df = _distinct_orders(spark, folder).select(F.col("order_total").cast("double").alias("order_total"))
+    df = _distinct_orders(spark, folder, "order_total").select(
+        F.col("order_total").cast("double").alias("order_total"))
     return aggregates.histogram_counts(df, "order_total", ORDER_VALUE_EDGES)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.sources.tables import distinct_by_key
+from churnwise.sources.tables import drop_copies
 
 ORDER_COLUMNS = ["order_id", "order_date", "status", "order_total"]
 
@@ -20,8 +20,8 @@ def join_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     without orders come from an anti join against the distinct ordering
     customer ids, which are combined map-side and so carry no skew.
     """
-    cust = distinct_by_key(customers.select("customer_id", "country"), "customer_id")
-    ords = distinct_by_key(orders.select("customer_id", *ORDER_COLUMNS), "order_id") \
+    cust = drop_copies(customers.select("customer_id", "country"), "customer_id")
+    ords = drop_copies(orders.select("customer_id", *ORDER_COLUMNS), "order_id") \
         .where(F.col("customer_id").isNotNull())
     pairs = cust.join(ords, "customer_id", "inner")
     ordering = ords.select("customer_id").distinct()

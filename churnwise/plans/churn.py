@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.dates import (calendar_days, churn_cutoff, churn_flag,
                                        elapsed_days, parse_date_strict, timestamp_ntz_lit)
 from churnwise.operators.aggregates import mean_as_double, order_stats
-from churnwise.sources.tables import distinct_by_key
+from churnwise.sources.tables import drop_copies
 
 COMPLETED = "completed"
 TRAINING_EXTRACT_ROWS = 100_000
@@ -31,7 +31,7 @@ def clean_orders(orders: DataFrame, completed_only: bool = False) -> DataFrame:
     if completed_only:
         out = out.where(F.col("status") == COMPLETED)
     out = out.where(F.col("customer_id").isNotNull())
-    return distinct_by_key(out, "order_id")
+    return drop_copies(out, "order_id")
 
 
 def customer_order_stats(orders: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def customer_order_stats(orders: DataFrame) -> DataFrame:
 
 
 def _customers(customers: DataFrame, columns: list[str]) -> DataFrame:
-    return distinct_by_key(customers.select("customer_id", *columns), "customer_id")
+    return drop_copies(customers.select("customer_id", *columns), "customer_id")
 
 
 def churn_report(customers: DataFrame, orders: DataFrame, as_of,

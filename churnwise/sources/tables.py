@@ -22,14 +22,20 @@ def primary_key(table_name: str) -> str:
     return SHOP_TABLES[table_name][1]
 
 
-def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """Remove exact repeated rows of a table whose equal keys mark copies.
-
-    The shop exports promise that rows sharing ``customer_id`` (customers),
-    ``order_id`` (customer_orders) or ``(request_id, received_at)``
-    (score_requests) are identical, so deduplicating on the key equals a full
-    ``distinct()`` while hashing and shuffling only the key; columns not
-    selected afterwards are never read.
+def drop_copies(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Remove exact repeated rows of a (projected) shop table.
+
+    The exports promise that rows sharing ``customer_id`` (customers) or
+    ``order_id`` (customer_orders) are identical copies, so after projecting
+    the columns a job needs, ``distinct()`` keeps one row per key. Select
+    first: columns that are not selected are then never read.
+
+    With ``key``, rows are hash-partitioned on the key first and the
+    duplicates removed inside each partition: one shuffle, after which the
+    table stays partitioned on the key, so a later join or aggregation on it
+    adds no exchange. Keys of copies are unique otherwise, so this shuffle
+    carries no skew.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if key is None:
+        return df.distinct()
+    return df.repartition(key).distinct()
