@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.aggregates import mode_value
 from churnwise.operators.ordering import sequential_index
 
 MISSING_CODE = -1
@@ -45,8 +44,27 @@ def categorical_codes(df: DataFrame, column: str, out: str) -> DataFrame:
 
 
 def fit_modes(df: DataFrame, columns: list[str]) -> dict:
-    """The most frequent non-NULL value per column (smallest wins a tie)."""
-    return {c: mode_value(df, c) for c in columns if c in df.columns}
+    """The most frequent non-NULL value per column (smallest wins a tie).
+
+    One scan and one shuffle for all columns: a grouping set per column
+    counts its values (combined map-side), and the winner of each set is a
+    ``min`` over (−count, value) — only one row per column reaches the driver.
+    """
+    cols = [c for c in columns if c in df.columns]
+    if not cols:
+        return {}
+    counted = (df.groupingSets([[F.col(c)] for c in cols], *cols)
+               .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__g")))
+    best = counted.groupBy("__g").agg(*[
+        F.min(F.when(F.col(c).isNotNull(), F.struct((-F.col("__n")).alias("neg"),
+                                                     F.col(c).alias("v")))).alias(c)
+        for c in cols]).collect()
+    modes = {c: None for c in cols}
+    for row in best:
+        for c in cols:
+            if row[c] is not None:
+                modes[c] = row[c]["v"]
+    return modes
 
 
 def impute_with(df: DataFrame, fills: dict) -> DataFrame:

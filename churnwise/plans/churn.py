@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.dates import (calendar_days, churn_cutoff, churn_flag,
-                                       elapsed_days, parse_date_strict, timestamp_ntz_lit)
-from churnwise.operators.aggregates import mean_as_double, order_stats
+from churnwise.functions.dates import calendar_days, churn_flag, elapsed_days, parse_date_strict
+from churnwise.operators.aggregates import order_stats
 from churnwise.sources.tables import drop_copies
 
 COMPLETED = "completed"
@@ -143,10 +142,6 @@ def churn_label_comparison(customers: DataFrame, orders: DataFrame, as_of) -> Da
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
-__all__ = ["customer_order_stats", "churn_report_join_first", "churn_report_preaggregated",
-           "customer_features", "training_extract", "recency_days", "churn_label_comparison",
-           "churn_rate_by_country", "clean_orders", "mean_as_double", "timestamp_ntz_lit",
-           "churn_cutoff"]
 
 
 def churn_rate_by_country(features: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A never-used path below :func:`work_path`, for one run's output."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``path`` if it lives on this machine."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path or ":" in path.split("/")[0]:
-        return None
-    return os.path.abspath(path)
