@@ -265,3 +265,26 @@ SELECT CAST(count(*) AS BIGINT) AS row_count,
            AND count(*) = count(DISTINCT customer_id) AS passed
 FROM t
 """
+
+_ISO_DAY = "regexp_full_match(signup_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+_TYPED_SIGNUP = f"CASE WHEN {_ISO_DAY} THEN TRY_CAST(signup_date AS DATE) END"
+_BAD_SIGNUP = f"(length(signup_date) > 0 AND {_TYPED_SIGNUP} IS NULL)"
+
+
+def _load_outcomes(table: str) -> str:
+    key = _KEYS[table]
+    cols = [c if not (table == "customers" and c == "signup_date") else f"{_TYPED_SIGNUP} AS signup_date"
+            for c in _SHOP_COLUMNS[table]]
+    bad = f"{key} IS NULL" + (f" OR coalesce({_BAD_SIGNUP}, false)" if table == "customers" else "")
+    return f"""
+SELECT '{table}' AS table_name, outcome, CAST(n AS BIGINT) AS rows FROM (
+  WITH t AS (SELECT {', '.join(cols)}, ({bad}) AS bad FROM {table}),
+  v AS (SELECT * EXCLUDE (bad), count(*) AS n FROM t WHERE NOT bad GROUP BY ALL),
+  k AS (SELECT {key}, count(*) AS variants FROM v GROUP BY {key})
+  SELECT 'loaded' AS outcome, count(*) FILTER (WHERE variants = 1) AS n FROM v JOIN k USING ({key})
+  UNION ALL
+  SELECT 'rejected', (SELECT count(*) FROM t WHERE bad)
+      + coalesce((SELECT sum(n) FROM v JOIN k USING ({key}) WHERE variants > 1), 0))"""
+
+
+LOAD_TYPED_TABLES_WITH_REJECTS_SQL = "\nUNION ALL\n".join(_load_outcomes(t) for t in _KEYS)

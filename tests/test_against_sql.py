@@ -47,6 +47,7 @@ CASES = [
     ("check_primary_keys", csql.CHECK_PRIMARY_KEYS_SQL),
     ("data_quality_report", csql.DATA_QUALITY_REPORT_SQL),
     ("foreign_key_orphans", csql.FOREIGN_KEY_ORPHANS_SQL),
+    ("load_typed_tables_with_rejects", csql.LOAD_TYPED_TABLES_WITH_REJECTS_SQL),
 ]
 
 
@@ -58,6 +59,6 @@ def test_job_matches_sql(spark, small, name, sql):
 @pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] in (
     "customer_features", "churn_report_join_first", "churn_report_preaggregated",
     "transform_features", "data_quality_report", "column_mode", "dedup_by_key",
-    "foreign_key_orphans", "describe_numeric")], ids=lambda x: x if isinstance(x, str) and "\n" not in x else "")
+    "foreign_key_orphans", "describe_numeric", "load_typed_tables_with_rejects")], ids=lambda x: x if isinstance(x, str) and "\n" not in x else "")
 def test_job_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(catalog, name)(spark, odd), duck(odd), sql)
