@@ -4,7 +4,7 @@ import pytest
 
 from churnwise import catalog
 from churnwise import catalog_sql as csql
-from churnwise.plans import churn_sql
+from churnwise.plans import churn_sql, scoring_sql
 
 from .conftest import duck
 from .helpers import assert_same
@@ -48,6 +48,9 @@ CASES = [
     ("data_quality_report", csql.DATA_QUALITY_REPORT_SQL),
     ("foreign_key_orphans", csql.FOREIGN_KEY_ORPHANS_SQL),
     ("load_typed_tables_with_rejects", csql.LOAD_TYPED_TABLES_WITH_REJECTS_SQL),
+    ("validate_scoring_rows", scoring_sql.VALIDATE_SCORING_ROWS_SQL),
+    ("align_scoring_features", scoring_sql.ALIGN_SCORING_FEATURES_SQL),
+    ("prediction_log", scoring_sql.PREDICTION_LOG_SQL),
 ]
 
 
@@ -59,6 +62,7 @@ def test_job_matches_sql(spark, small, name, sql):
 @pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] in (
     "customer_features", "churn_report_join_first", "churn_report_preaggregated",
     "transform_features", "data_quality_report", "column_mode", "dedup_by_key",
-    "foreign_key_orphans", "describe_numeric", "load_typed_tables_with_rejects")], ids=lambda x: x if isinstance(x, str) and "\n" not in x else "")
+    "foreign_key_orphans", "describe_numeric", "load_typed_tables_with_rejects",
+    "validate_scoring_rows", "prediction_log")], ids=lambda x: x if isinstance(x, str) and "\n" not in x else "")
 def test_job_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(catalog, name)(spark, odd), duck(odd), sql)
