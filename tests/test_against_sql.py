@@ -4,7 +4,7 @@ import pytest
 
 from churnwise import catalog
 from churnwise import catalog_sql as csql
-from churnwise.plans import churn_sql, scoring_sql
+from churnwise.plans import churn_sql, drift_sql, scoring_sql
 
 from .conftest import duck
 from .helpers import assert_same
@@ -51,6 +51,8 @@ CASES = [
     ("validate_scoring_rows", scoring_sql.VALIDATE_SCORING_ROWS_SQL),
     ("align_scoring_features", scoring_sql.ALIGN_SCORING_FEATURES_SQL),
     ("prediction_log", scoring_sql.PREDICTION_LOG_SQL),
+    ("baseline_bins", drift_sql.BASELINE_BINS_SQL),
+    ("drift_check", drift_sql.DRIFT_CHECK_SQL),
 ]
 
 
