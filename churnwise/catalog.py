@@ -21,6 +21,7 @@ from churnwise.operators import (aggregates, columns, dedup, drift, encoding, jo
 from churnwise.operators.synthetic import backfill_missing_columns as _backfill
 from churnwise.plans import churn, scoring, training
 from churnwise.plans import features as feats
+from churnwise.schemas import CUSTOMER_FEATURES
 from churnwise.sources import csv_io, feature_column, typed_tables
 from churnwise.streaming import scoring_stream
 from churnwise.session import fresh_path, work_path
@@ -52,12 +53,24 @@ def churn_report_preaggregated(spark: SparkSession, folder: str, as_of=DEFAULT_A
                                             _t(spark, folder, "customer_orders"), as_of)
 
 
-def customer_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One feature row per customer from completed orders, with the churn label."""
+def feature_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The per-customer feature extract as a lazy DataFrame, for jobs built on it."""
     return churn.customer_features(_t(spark, folder, "customers"),
                                    _t(spark, folder, "customer_orders"), as_of)
 
 
+def customer_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                      output: str | None = None) -> DataFrame:
+    """One feature row per customer from completed orders, with the churn label.
+
+    The table is written as CSV with a header (replacing any earlier output)
+    and returned as read back with its declared schema.
+    """
+    output = output or fresh_path(spark, "customer_features")
+    csv_io.write_csv(feature_extract(spark, folder, as_of), output)
+    return csv_io.load_csv_typed(spark, output, CUSTOMER_FEATURES)
+
+
 def training_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Training variant of the extract: elapsed days, capped at 100,000 customers."""
     return churn.training_extract(_t(spark, folder, "customers"),
@@ -78,7 +91,7 @@ def churn_label_comparison(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 def churn_rate_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Churn rate and order activity per stored country value."""
-    return churn.churn_rate_by_country(customer_features(spark, folder, as_of))
+    return churn.churn_rate_by_country(feature_extract(spark, folder, as_of))
 
 
 def join_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +128,7 @@ def _distinct_orders(spark, folder, *columns):
 def transform_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Model input from the extract; the transformed table is written and read back."""
     out = fresh_path(spark, "transformed_features")
-    feats.transform_features(customer_features(spark, folder, as_of)).write.mode("overwrite").parquet(out)
+    feats.transform_features(feature_extract(spark, folder, as_of)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -128,7 +141,7 @@ def churn_feature_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                       output: str | None = None) -> DataFrame:
     """Extract, transform, gate and publish the model-input table."""
     output = output or work_path(spark, "published", "model_input")
-    table = feats.transform_features(customer_features(spark, folder, as_of))
+    table = feats.transform_features(feature_extract(spark, folder, as_of))
     return feats.publish_validated(table, output, fresh_path(spark, "model_input_staging"))
 
 
@@ -137,7 +150,7 @@ def clean_features_path(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     key = (spark.sparkContext.applicationId, folder, str(as_of))
     if key not in _clean_cache:
         base = fresh_path(spark, "clean_features")
-        feats.write_clean_features(spark, customer_features(spark, folder, as_of), base)
+        feats.write_clean_features(spark, feature_extract(spark, folder, as_of), base)
         _clean_cache[key] = base
     return _clean_cache[key]
 
@@ -182,13 +195,13 @@ def signup_date_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
     """Which numeric extract columns an earlier column correlates with above 0.95."""
-    df = customer_features(spark, folder)
+    df = feature_extract(spark, folder)
     return prepare.prune_report(df, ["customer_id", *CUSTOMER_FEATURE_NUMERIC])
 
 
 def filter_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose completed-order count lies inside the 1.5·IQR fences."""
-    return prepare.filter_iqr_outliers(customer_features(spark, folder), "total_orders")
+    return prepare.filter_iqr_outliers(feature_extract(spark, folder), "total_orders")
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,12 +216,12 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """|Pearson r| of every pair of numeric extract columns."""
-    return aggregates.correlation_matrix(customer_features(spark, folder), CUSTOMER_FEATURE_NUMERIC)
+    return aggregates.correlation_matrix(feature_extract(spark, folder), CUSTOMER_FEATURE_NUMERIC)
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of every numeric column of the extract."""
-    df = customer_features(spark, folder)
+    df = feature_extract(spark, folder)
     return aggregates.describe_numeric(df, columns.numeric_columns(df))
 
 
@@ -275,14 +288,14 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Presence of the six columns the transform needs in the extract."""
-    df = customer_features(spark, folder)
+    df = feature_extract(spark, folder)
     columns.require_columns(df, feats.REQUIRED_FEATURE_COLUMNS)
     return columns.required_column_report(df, feats.REQUIRED_FEATURE_COLUMNS)
 
 
 def select_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric columns of the extract, in schema order."""
-    return columns.numeric_column_report(customer_features(spark, folder))
+    return columns.numeric_column_report(feature_extract(spark, folder))
 
 
 def split_features_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +306,7 @@ def split_features_label(spark: SparkSession, folder: str) -> DataFrame:
 def check_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
     """Churn labels in {0, 1} and order statuses in the known vocabulary."""
     return quality.check_allowed_values({
-        "churned": (customer_features(spark, folder), "churned", quality.CHURN_LABELS),
+        "churned": (feature_extract(spark, folder), "churned", quality.CHURN_LABELS),
         "status": (_t(spark, folder, "customer_orders"), "status", quality.ORDER_STATUSES),
     })
 
@@ -537,7 +550,7 @@ def score_customer_base(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                         output: str | None = None) -> DataFrame:
     """Every customer scored with the saved model; the risk table is replaced."""
     model = saved_model(spark, folder, as_of)
-    transformed = feats.transform_features(customer_features(spark, folder, as_of))
+    transformed = feats.transform_features(feature_extract(spark, folder, as_of))
     output = output or work_path(spark, "published", "customer_risk")
     scoring.score_customers(transformed, model).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
@@ -571,7 +584,7 @@ def load_feature_column(spark: SparkSession, folder: str, table: str = "customer
 
 def write_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The feature extract written as CSV with a header and read back unchanged."""
-    return csv_io.csv_round_trip(customer_features(spark, folder), fresh_path(spark, "features_csv"))
+    return csv_io.csv_round_trip(feature_extract(spark, folder), fresh_path(spark, "features_csv"))
 
 
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:

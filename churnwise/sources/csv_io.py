@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Quotes are doubled inside quoted fields (RFC 4180), so text with commas,
-# quotes or line breaks survives a write and read.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# quotes or line breaks survives a write and read; surrounding spaces are kept
+# (the writer would otherwise trim them).
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -162,7 +162,7 @@ def test_transform_and_clean_on_odd_rows(spark, odd):
     from churnwise import catalog
     t = catalog.transform_features(spark, odd)
     assert t.count() == t.select("customer_id").distinct().count()
-    clean, state, _ = features.fit_clean_features(catalog.customer_features(spark, odd))
+    clean, state, _ = features.fit_clean_features(catalog.feature_extract(spark, odd))
     assert clean.where(F.col("total_orders").isNull()).count() == 0
     lo, hi = state["fences"]
     assert lo <= hi
