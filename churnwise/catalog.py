@@ -385,6 +385,12 @@ def training_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> dict:
                       "params": run["params"][best]})
         spark.createDataFrame([(_json.dumps(state, default=str),)], "state string") \
             .coalesce(1).write.mode("overwrite").text(f"{model_path}/preparation")
+        # One record per candidate run: name, parameters, holdout accuracy, chosen or not.
+        runs = [(i, name, run["params"][name], float(run["accuracy"][name]), name == best)
+                for i, name in enumerate(training.MODEL_NAMES)]
+        spark.createDataFrame(runs, "position int, model_name string, params map<string,string>, "
+                                    "accuracy double, is_best boolean") \
+            .write.mode("overwrite").parquet(f"{model_path}/runs")
         run["best"], run["model_path"] = best, model_path
         _model_cache[key] = run
     return _model_cache[key]
