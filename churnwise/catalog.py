@@ -396,8 +396,15 @@ def training_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> dict:
     return _model_cache[key]
 
 
-def saved_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> PipelineModel:
-    """The saved best model (trained first if this application has none)."""
+def saved_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                model_path: str | None = None) -> PipelineModel:
+    """The saved best model: loaded from ``model_path`` (a folder written by a
+    training run) when given, else trained first if this application has none."""
+    if model_path:
+        path = f"{model_path.rstrip('/')}/pipeline"
+        if not feature_column.path_exists(spark, path):
+            raise FileNotFoundError(f"No saved churn model at {model_path}")
+        return PipelineModel.load(path)
     return PipelineModel.load(f"{training_run(spark, folder, as_of)['model_path']}/pipeline")
 
 
@@ -486,17 +493,17 @@ def align_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.align_scoring_features(accepted)
 
 
-def score_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
+def score_requests_batch(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Scores of every distinct request with the saved model; rejects are written aside."""
-    model = saved_model(spark, folder)
+    model = saved_model(spark, folder, model_path=model_path)
     scores, rejects = scoring.score_requests_batch(_t(spark, folder, "score_requests"), model)
     rejects.write.mode("overwrite").parquet(fresh_path(spark, "request_rejects"))
     return scores
 
 
-def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """The streaming scorer run over all arrivals; returns its output table."""
-    model = saved_model(spark, folder)
+    model = saved_model(spark, folder, model_path=model_path)
     out, ckpt = fresh_path(spark, "request_stream"), fresh_path(spark, "request_stream_ckpt")
     stream = scoring_stream.request_stream(spark, folder, "score_requests.parquet")
     scoring_stream.run_scoring_stream(stream, out, ckpt, model).awaitTermination()
@@ -553,9 +560,9 @@ def stream_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_customer_base(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None, model_path: str | None = None) -> DataFrame:
     """Every customer scored with the saved model; the risk table is replaced."""
-    model = saved_model(spark, folder, as_of)
+    model = saved_model(spark, folder, as_of, model_path=model_path)
     transformed = feats.transform_features(feature_extract(spark, folder, as_of))
     output = output or work_path(spark, "published", "customer_risk")
     scoring.score_customers(transformed, model).write.mode("overwrite").parquet(output)
