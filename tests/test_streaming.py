@@ -81,3 +81,17 @@ def test_drift_monitor_matches_batch(spark, small):
     batch = drift.population_stability_index(baseline, live, "total_orders").first()
     assert latest.psi == pytest.approx(batch.psi, abs=1e-12)
     assert (latest.bins_used, latest.drift) == (batch.bins_used, batch.drift)
+
+
+def test_batch_scoring_with_saved_model(spark, small, model):
+    from churnwise import catalog
+    path = tempfile.mkdtemp(prefix="churnwise-saved-")
+    model.write().overwrite().save(f"{path}/pipeline")
+    scores = catalog.score_requests_batch(spark, small, model_path=path)
+    rows = scores.collect()
+    assert len(rows) == len({r.request_id for r in rows})
+    accepted = [r for r in rows if r.accepted]
+    assert accepted and all(0.0 <= r.probability <= 1.0 and r.risk_tier for r in accepted)
+    assert all(r.probability is None for r in rows if not r.accepted)
+    with pytest.raises(FileNotFoundError):
+        catalog.score_requests_batch(spark, small, model_path=path + "-missing")
