@@ -4,7 +4,7 @@ import pytest
 
 from churnwise import catalog
 from churnwise import catalog_sql as csql
-from churnwise.plans import churn_sql, drift_sql, scoring_sql
+from churnwise.plans import churn_sql, drift_sql, scoring_sql, training_sql
 
 from .conftest import duck
 from .helpers import assert_same
@@ -53,6 +53,8 @@ CASES = [
     ("prediction_log", scoring_sql.PREDICTION_LOG_SQL),
     ("baseline_bins", drift_sql.BASELINE_BINS_SQL),
     ("drift_check", drift_sql.DRIFT_CHECK_SQL),
+    ("train_test_split", training_sql.TRAIN_TEST_SPLIT_SQL),
+    ("stratified_folds", training_sql.STRATIFIED_FOLDS_SQL),
 ]
 
 
