@@ -257,7 +257,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row, column and cell counts of each shop table."""
-    return aggregates.table_shape(spark, read_tables(spark, folder))
+    return aggregates.table_shape(read_tables(spark, folder))
 
 
 def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:

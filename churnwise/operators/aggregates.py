@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.numeric import nan_to_null
@@ -31,7 +31,7 @@ def order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def table_shape(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     """Row, column and cell counts per table (repeated rows included)."""
     parts = []
     for name, df in tables.items():
