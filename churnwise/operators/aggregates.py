@@ -85,7 +85,7 @@ def column_modes(df: DataFrame) -> DataFrame:
         packed.append(F.when(col.isNotNull(), F.struct(
             F.lit(c).alias("column_name"), num_key.alias("num_key"),
             str_key.alias("str_key"), text.alias("mode_value"))))
-    stacked = df.select(F.explode(F.filter(F.array(*packed), lambda x: x.isNotNull())).alias("s"))
+    stacked = df.select(F.explode(F.array(*packed)).alias("s")).where(F.col("s").isNotNull())
     counted = (stacked.groupBy("s.column_name", "s.num_key", "s.str_key", "s.mode_value")
                .agg(F.count(F.lit(1)).alias("frequency")))
     best = counted.groupBy("column_name").agg(F.min(F.struct(
@@ -180,10 +180,12 @@ def histogram_counts(df: DataFrame, column: str, edges: list[float]) -> DataFram
     """
     spark = df.sparkSession
     v = nan_to_null(F.col(column))
-    inner = F.array(*[F.lit(float(e)) for e in edges[1:-1]])
     nbins = len(edges) - 1
     in_range = (v >= F.lit(float(edges[0]))) & (v <= F.lit(float(edges[-1])))
-    bin_expr = F.size(F.filter(inner, lambda e: e <= v)).cast("int")
+    bin_expr = F.lit(0)
+    for e in edges[1:-1]:
+        bin_expr = bin_expr + F.when(v >= F.lit(float(e)), 1).otherwise(0)
+    bin_expr = bin_expr.cast("int")
     counts = (df.select(bin_expr.alias("bin")).where(in_range)
               .groupBy("bin").agg(F.count(F.lit(1)).alias("orders")))
     bins = spark.createDataFrame([(i, float(edges[i]), float(edges[i + 1])) for i in range(nbins)],
