@@ -94,6 +94,11 @@ def churn_rate_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return churn.churn_rate_by_country(feature_extract(spark, folder, as_of))
 
 
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines, units and revenue per product category."""
+    return churn.category_sales(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
+
+
 def join_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with each of its orders; customers without orders once."""
     return joins.join_customer_orders(_t(spark, folder, "customers"),

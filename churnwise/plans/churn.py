@@ -156,3 +156,22 @@ def churn_rate_by_country(features: DataFrame) -> DataFrame:
         F.sum("churned").cast("long").alias("churned_customers"),
         F.avg(F.col("churned").cast("double")).alias("churn_rate"),
         F.avg(F.col("total_orders").cast("double")).alias("avg_total_orders"))
+
+
+def category_sales(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category (NULL as its own group): order lines, units and revenue.
+
+    Revenue is quantity × price paid over lines with both present; lines whose
+    product is unknown are left out. The catalog holds one row per product
+    (adaptive execution broadcasts it when it is measured small), and the
+    aggregate combines map-side, so a best-selling product holding a large
+    share of the lines costs one partial row per task.
+    """
+    catalog = products.select("product_id", "category")
+    lines = order_items.select("product_id", "quantity", "unit_price")
+    return (lines.join(catalog, "product_id", "inner")
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("order_lines"),
+                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+                 F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")),
+                            F.lit(0)).cast("decimal(20,2)").alias("revenue")))

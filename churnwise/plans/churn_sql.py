@@ -109,3 +109,12 @@ CHURN_RATE_BY_COUNTRY_SQL = "SELECT country, CAST(count(*) AS BIGINT) AS custome
     "CAST(sum(churned) AS BIGINT) AS churned_customers, avg(CAST(churned AS DOUBLE)) AS churn_rate, " \
     "avg(CAST(total_orders AS DOUBLE)) AS avg_total_orders FROM (" + CUSTOMER_FEATURES_SQL + \
     ") GROUP BY country"
+
+CATEGORY_SALES_SQL = """
+SELECT p.category, CAST(count(*) AS BIGINT) AS order_lines,
+       CAST(coalesce(sum(i.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(i.quantity * i.unit_price), 0) AS DECIMAL(20,2)) AS revenue
+FROM order_items i JOIN (SELECT DISTINCT product_id, category FROM products) p
+  ON i.product_id = p.product_id
+GROUP BY p.category
+"""

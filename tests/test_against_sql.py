@@ -19,6 +19,7 @@ CASES = [
     ("churn_label_comparison", churn_sql.CHURN_LABEL_COMPARISON_SQL),
     ("join_customer_orders", churn_sql.JOIN_CUSTOMER_ORDERS_SQL),
     ("churn_rate_by_country", churn_sql.CHURN_RATE_BY_COUNTRY_SQL),
+    ("category_sales", churn_sql.CATEGORY_SALES_SQL),
     ("transform_features", csql.TRANSFORM_FEATURES_SQL),
     ("validate_features", csql.VALIDATE_FEATURES_SQL),
     ("churn_feature_job", csql.CHURN_FEATURE_JOB_SQL),
