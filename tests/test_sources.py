@@ -74,6 +74,7 @@ def test_feature_column_errors(spark):
 
 
 def test_jdbc_range_options():
+    # A made-up connection string: only the reader options are checked, nothing connects.
     opts = jdbc.jdbc_options("jdbc:postgresql://db/shop", "SELECT * FROM orders", "order_id",
                              1, 1_000_000, 32)
     assert opts["dbtable"] == "(SELECT * FROM orders) AS q"
