@@ -166,3 +166,17 @@ def test_transform_and_clean_on_odd_rows(spark, odd):
     assert clean.where(F.col("total_orders").isNull()).count() == 0
     lo, hi = state["fences"]
     assert lo <= hi
+
+
+def test_failed_gate_keeps_published_table(spark):
+    import tempfile
+    from churnwise.operators.quality import ValidationError
+    base = tempfile.mkdtemp(prefix="churnwise-publish-")
+    out = f"{base}/published"
+    schema = "customer_id bigint, churned int"
+    good = spark.createDataFrame([(1, 0), (2, 1)], schema)
+    assert features.publish_validated(good, out, f"{base}/s1").count() == 2
+    bad = spark.createDataFrame([(3, 1), (3, 0), (4, 1)], schema)
+    with pytest.raises(ValidationError, match="duplicate"):
+        features.publish_validated(bad, out, f"{base}/s2")
+    assert sorted(r.customer_id for r in spark.read.parquet(out).collect()) == [1, 2]
