@@ -120,9 +120,11 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     for c, v in vals.items():
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
                  F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
+                 F.max(v).alias(f"{c}__max"),
+                 F.approx_count_distinct(v, 0.02).alias(f"{c}__distinct")]
     base = df.agg(*aggs).first()
-    quart = exact_quantile_table(df, columns, [0.25, 0.5, 0.75])
+    quart = exact_quantile_table(df, columns, [0.25, 0.5, 0.75],
+                                 distinct_estimates={c: base[f"{c}__distinct"] for c in columns})
     rows = []
     for c in columns:
         q = quart[c] or [None, None, None]

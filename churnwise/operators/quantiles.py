@@ -44,16 +44,21 @@ def _ranked_quantiles(values: DataFrame, qs: list[float]) -> list[float] | None:
 
 
 def exact_quantile_table(df: DataFrame, columns: list[str], qs: list[float],
-                         max_distinct: int = MAX_DISTINCT_IN_ONE_TASK) -> dict[str, list[float] | None]:
+                         max_distinct: int = MAX_DISTINCT_IN_ONE_TASK,
+                         distinct_estimates: dict[str, int] | None = None
+                         ) -> dict[str, list[float] | None]:
     """Exact quantiles (linear interpolation at q·(n − 1)) of several columns.
 
     NULL and NaN are ignored; a column without values maps to None. One
     pass estimates each column's distinct count; low-cardinality columns
     then share a single ``percentile`` aggregate, high-cardinality ones are
-    ranked by a distributed sort.
+    ranked by a distributed sort. Callers that already aggregated the table
+    may pass ``distinct_estimates`` (``approx_count_distinct`` per column) to
+    skip the estimating pass.
     """
     vals = {c: nan_to_null(F.col(c)) for c in columns}
-    est = df.agg(*[F.approx_count_distinct(v, 0.02).alias(c) for c, v in vals.items()]).first()
+    est = distinct_estimates or df.agg(
+        *[F.approx_count_distinct(v, 0.02).alias(c) for c, v in vals.items()]).first().asDict()
     small = [c for c in columns if est[c] <= max_distinct]
     large = [c for c in columns if est[c] > max_distinct]
     out: dict[str, list[float] | None] = {}
