@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.llm import words as W
+from churnwise.llm.answers import meet, parts_of
 from churnwise.llm.storage import partitions, written
 
 BACKOFF = 0.4
@@ -107,7 +109,6 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     docs = docs.withColumn("mark", F.xxhash64("id", "text"))
-    kind = docs.schema["id"].dataType.simpleString()
     buckets = partitions(docs)
     frequent, frequent_counts = _frequent(docs, buckets)
 
@@ -163,48 +164,69 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         others = np.empty(len(grams), np.int64)
         others[order] = total[np.cumsum(new) - 1]
         others -= own
-        sizes = np.concatenate(sizes)
+        marks, sizes = np.concatenate(marks), np.concatenate(sizes)
+        part = parts_of(marks, buckets)
+        order = np.argsort(np.repeat(part, sizes), kind="stable")
+        others, by_part = others[order], np.argsort(part, kind="stable")
+        marks, sizes, part = marks[by_part], sizes[by_part], part[by_part]
+        docs_at = np.searchsorted(part, np.arange(buckets + 1)).astype(np.int32)
+        ends = np.r_[0, np.cumsum(sizes)][docs_at[1:]]
         # One byte holds nearly every count; larger ones follow as 64-bit numbers.
         small = np.minimum(others, 255).astype(np.uint8)
-        ends = np.cumsum(sizes)
-        large_at = np.r_[0, np.cumsum(others >= 255)]
+        large_ends = np.r_[0, np.cumsum(others >= 255)][ends]
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate(marks)), pa.array(np.full(len(sizes), bucket, np.int32)), _binaries(small, ends),
-            _binaries(others[others >= 255].view(np.uint8), 8 * large_at[ends])], ["mark", "bucket", "counts", "large"])
-
-    answers = (docs.mapInArrow(send, "bucket int, marks array<long>, sizes array<int>, grams binary, "
-                                     "repeated array<int>, times array<int>")
-               .repartitionById(buckets, "bucket").mapInArrow(count, "mark long, bucket int, counts binary, large binary")
-               .groupBy("mark").agg(F.collect_list(F.struct("bucket", "counts", "large")).alias("answers")))
-
-    def score(batches):
-        for batch in batches:
-            _, offsets = W.text_buffers(batch["text"])
-            for start, stop in W.slices(offsets, SLICE_BYTES):
-                part = batch.slice(start, stop - start)
-                yield _scores(part, frequent, frequent_counts, buckets)
-
-    sums = written(docs.join(answers, "mark", "left").select("id", "text", "answers").mapInArrow(
-        score, f"id {kind}, n_words long, n_backoff long, partial double"), "scores")
+            pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, bucket, np.int32)),
+            pa.ListArray.from_arrays(docs_at, pa.array(marks)),
+            pa.ListArray.from_arrays(docs_at, pa.array(sizes.astype(np.int32))), _binaries(small, ends),
+            _binaries(others[others >= 255].view(np.uint8), 8 * large_ends)],
+            ["part", "bucket", "marks", "sizes", "counts", "large"])
+
+    answers = (docs.select("mark", "text")
+               .mapInArrow(send, "bucket int, marks array<long>, sizes array<int>, grams binary, "
+                                 "repeated array<int>, times array<int>")
+               .repartitionById(buckets, "bucket")
+               .mapInArrow(count, "part int, bucket int, marks array<long>, sizes array<int>, counts binary, large binary"))
+
+    def score(known, batch):
+        _, offsets = W.text_buffers(batch["text"])
+        for start, stop in W.slices(offsets, SLICE_BYTES):
+            yield _scores(batch.slice(start, stop - start), known, frequent, frequent_counts, buckets)
+
+    schema = (T.StructType().add("id", docs.schema["id"].dataType).add("n_words", "long").add("n_backoff", "long")
+              .add("partial", "double"))
+    sums = written(meet(docs, answers, buckets, _by_document, score, schema), "scores")
     total = sums.agg(F.sum("n_words")).first()[0] or 1
     full = F.col("partial") + F.col("n_backoff") * (F.log(F.lit(BACKOFF)) - F.log(F.lit(float(max(total, 1)))))
     return sums.select(F.col("id").alias(id_col), "n_words", "n_backoff", full.alias("log_score"),
                        F.when(F.col("n_words") > 0, full / F.col("n_words")).alias("log_score_per_word"))
 
 
-def _scores(part: pa.RecordBatch, frequent: np.ndarray, frequent_counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _by_document(answers: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The counts that a part's documents were told, each document's by bucket and n-gram."""
+    marks, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for batch in answers:
+        for i in range(batch.num_rows):
+            own, sizes = batch["marks"][i].values.to_numpy(), batch["sizes"][i].values.to_numpy()
+            n = np.frombuffer(batch["counts"][i].as_buffer(), np.uint8).astype(np.int64)
+            n[n == 255] = np.frombuffer(batch["large"][i].as_buffer(), np.int64)
+            # Rows that repeat id and text were told the same; once is enough.
+            first = np.zeros(len(own), bool)
+            first[np.unique(own, return_index=True)[1]] = True
+            marks.append(np.repeat(own[first], sizes[first]))
+            counts.append(n[np.repeat(first, sizes)])
+    marks, counts = np.concatenate(marks), np.concatenate(counts)
+    order = np.argsort(marks, kind="stable")
+    return marks[order], counts[order]
+
+
+def _scores(part: pa.RecordBatch, told: tuple[np.ndarray, np.ndarray], frequent: np.ndarray,
+            frequent_counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Sum each document's word scores, all but the constant that every backed-off word adds."""
     grams, row, new, (words, pairs, counts) = _distinct(part["text"], frequent, buckets)
-    answered, seen = [], np.searchsorted(row[new], np.arange(len(part) + 1))
-    for i, answers in enumerate(part["answers"].to_pylist()):
-        # Rows that repeat id and text got one equal answer each.
-        by_bucket = {a["bucket"]: a for a in answers or []}
-        for _, a in sorted(by_bucket.items()):
-            n = np.frombuffer(a["counts"], np.uint8).astype(np.int64)
-            n[n == 255] = np.frombuffer(a["large"], np.int64)
-            answered.append(n)
-        assert sum(map(len, answered[len(answered) - len(by_bucket):])) == seen[i + 1] - seen[i]
-    known = np.concatenate([*answered, np.zeros(0, np.int64)])
+    marks = part["mark"].to_numpy()
+    begins, ends = np.searchsorted(told[0], marks, "left"), np.searchsorted(told[0], marks, "right")
+    assert (ends - begins == np.bincount(row[new], minlength=len(marks))).all(), "an n-gram got no answer"
+    known = np.concatenate([told[1][a:b] for a, b in zip(begins, ends)] or [np.zeros(0, np.int64)])
     doc_of = np.repeat(np.arange(len(counts)), counts)
     distinct, distinct_row = grams[new], row[new]
     # Look a document's n-grams up by hash and document.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.llm import words as W
+from churnwise.llm.answers import meet, parts_of
 from churnwise.llm.storage import partitions
 
 WINDOW_WORDS = 35
@@ -56,7 +57,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.r_[starts, len(values)])
 
 
-def _chunk_rows(ids: pa.Array, texts: pa.Array, window: int, buckets: int) -> pa.RecordBatch | None:
+def _chunk_rows(marks: np.ndarray, texts: pa.Array, window: int, buckets: int) -> pa.RecordBatch | None:
     """The rows that one chunk of documents sends to the buckets."""
     words, counts = W.word_hashes(texts)
     at, row = W.windows_of_rows(counts, window)
@@ -85,59 +86,70 @@ def _chunk_rows(ids: pa.Array, texts: pa.Array, window: int, buckets: int) -> pa
     return pa.RecordBatch.from_arrays([
         pa.array(np.r_[np.arange(buckets), spread].astype(np.int32)),
         pa.array(np.r_[np.zeros(buckets, bool), True]),
-        pa.ListArray.from_arrays(doc_offsets, ids.take(pa.array(owners))),
+        pa.ListArray.from_arrays(doc_offsets, pa.array(marks[owners])),
         pa.ListArray.from_arrays(doc_offsets, pa.array(np.r_[doc_sizes, known_sizes].astype(np.int32))),
         _binary(np.r_[_pack(hashes[single]), _pack(hashes[known])],
                 HASH_BYTES * np.r_[np.diff(lo), len(known)]),
         _binary(_pack(hashes[speakers]), HASH_BYTES * np.r_[np.diff(speak), 0]),
-    ], ["bucket", "settled", "ids", "sizes", "hashes", "repeated"])
+    ], ["bucket", "settled", "marks", "sizes", "hashes", "repeated"])
 
 
-def _repeats_of_bucket(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+def _repeats_of_bucket(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Count the hashes of one bucket; tell every document which of its own are repeated."""
-    ids, sizes, hashes, repeated = [], [], [], []
+    marks, hashes, settled, repeated, bucket = [], [], [], [np.zeros(0, np.uint64)], 0
     for batch in batches:
         for i in range(batch.num_rows):
-            own = batch["ids"][i].values
-            n = batch["sizes"][i].values.to_numpy()
-            data = batch["hashes"][i].as_buffer()
-            if batch["settled"][i].as_py():
-                yield pa.RecordBatch.from_arrays(
-                    [own.cast(id_type), _binary(np.frombuffer(data, np.uint8), HASH_BYTES * n)],
-                    ["id", "hashes"])
-            else:
-                ids.append(own)
-                sizes.append(n)
-                hashes.append(_unpack(data))
-                repeated.append(_unpack(batch["repeated"][i].as_buffer()))
-    if not ids:
+            bucket = batch["bucket"][i].as_py()
+            marks.append(np.repeat(batch["marks"][i].values.to_numpy(), batch["sizes"][i].values.to_numpy()))
+            hashes.append(_unpack(batch["hashes"][i].as_buffer()))
+            settled.append(np.full(len(hashes[-1]), batch["settled"][i].as_py()))
+            repeated.append(_unpack(batch["repeated"][i].as_buffer()))
+    if not hashes:
         return
-    own, spoken = np.concatenate(hashes), np.concatenate(repeated)
-    everything = np.concatenate([own, spoken])
+    marks, own, found = np.concatenate(marks), np.concatenate(hashes), np.concatenate(settled)
+    asked = np.flatnonzero(~found)
+    everything = np.concatenate([own[asked], *repeated])
     order = np.argsort(everything, kind="stable")
     _, run = _runs(everything[order])
-    found = np.zeros(len(everything), bool)
-    found[order] = np.repeat(run > 1, run)
-    found = found[:len(own)]
-    n = np.concatenate(sizes)
-    owner = np.repeat(np.arange(len(n)), n)[found]
-    per_doc = np.bincount(owner, minlength=len(n))
-    some = np.flatnonzero(per_doc)
-    yield pa.RecordBatch.from_arrays(
-        [pa.concat_arrays(ids).take(pa.array(some)).cast(id_type),
-         _binary(_pack(own[found]), HASH_BYTES * per_doc[some])], ["id", "hashes"])
-
-
-def _spans(texts: pa.Array, repeats: pa.Array, window: int):
+    again = np.zeros(len(everything), bool)
+    again[order] = np.repeat(run > 1, run)
+    found[asked] = again[:len(asked)]
+    marks, own = marks[found], own[found]
+    order = np.argsort(parts_of(marks, parts), kind="stable")
+    marks, own = marks[order], own[order]
+    edges = np.searchsorted(parts_of(marks, parts), np.arange(parts + 1))
+    starts, sizes = _runs(marks)
+    docs_at = np.searchsorted(starts, edges).astype(np.int32)
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.arange(parts, dtype=np.int32)), pa.array(np.full(parts, bucket, np.int32)),
+        pa.ListArray.from_arrays(docs_at, pa.array(marks[starts])),
+        pa.ListArray.from_arrays(docs_at, pa.array(sizes.astype(np.int32))),
+        _binary(_pack(own), HASH_BYTES * np.diff(edges))], ["part", "bucket", "marks", "sizes", "hashes"])
+
+
+def _by_document(answers: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """All repeated hashes that a part's documents were told, sorted by document."""
+    marks, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for batch in answers:
+        for i in range(batch.num_rows):
+            marks.append(np.repeat(batch["marks"][i].values.to_numpy(), batch["sizes"][i].values.to_numpy()))
+            hashes.append(_unpack(batch["hashes"][i].as_buffer()))
+    marks, hashes = np.concatenate(marks), np.concatenate(hashes)
+    order = np.argsort(marks, kind="stable")
+    return marks[order], hashes[order]
+
+
+def _spans(texts: pa.Array, marks: np.ndarray, repeats: tuple[np.ndarray, np.ndarray], window: int):
     """For every text: its number of words and the merged word intervals to remove."""
     words, counts = W.word_hashes(texts)
     at, row = W.windows_of_rows(counts, window)
     hashes = W.window_hashes(words, window)[at] & HASH_MASK if len(at) else np.zeros(0, np.uint64)
     bounds = np.searchsorted(row, np.arange(len(counts) + 1))
+    begins, ends = np.searchsorted(repeats[0], marks, "left"), np.searchsorted(repeats[0], marks, "right")
     for i, n in enumerate(counts):
         starts = np.zeros(0, np.int64)
-        if repeats[i].is_valid and len(repeats[i]):
-            known = np.unique(np.concatenate([_unpack(x.as_buffer()) for x in repeats[i]]))
+        if begins[i] < ends[i]:
+            known = np.unique(repeats[1][begins[i]:ends[i]])
             own = hashes[bounds[i]:bounds[i + 1]]
             near = np.minimum(np.searchsorted(known, own), len(known) - 1)
             starts = np.flatnonzero(known[near] == own)
@@ -157,8 +169,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     The columns named in ``carry`` come along in the struct ``carried``.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.struct(*[docs[c] for c in carry]).alias("carried") if carry else F.lit(0).alias("carried"))
-    kind = docs.schema["id"].dataType.simpleString()
+                       F.struct(*[docs[c] for c in carry]).alias("carried") if carry else F.lit(0).alias("carried"),
+                       F.xxhash64(id_col).alias("mark"))  # what two ids of one mark are told holds for both
     buckets = partitions(docs)
 
     def send(batches):
@@ -166,43 +178,36 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             _, offsets = W.text_buffers(batch["text"])
             for start, stop in W.slices(offsets, CHUNK_BYTES):
                 part = batch.slice(start, stop - start)
-                out = _chunk_rows(part["id"], part["text"], window, buckets)
+                out = _chunk_rows(part["mark"].to_numpy(), part["text"], window, buckets)
                 if out is not None:
                     yield out
 
-    sent = docs.drop("carried").mapInArrow(send, f"bucket int, settled boolean, ids array<{kind}>, sizes array<int>, "
-                                 "hashes binary, repeated binary")
+    sent = docs.select("mark", "text").mapInArrow(
+        send, "bucket int, settled boolean, marks array<long>, sizes array<int>, hashes binary, repeated binary")
 
     def count(batches):
-        first = next(batches, None)
-        if first is not None:
-            yield from _repeats_of_bucket((b for part in ([first], batches) for b in part),
-                                          first["ids"].type.value_type)
+        return _repeats_of_bucket(batches, buckets)
 
-    repeats = (sent.repartitionById(buckets, "bucket").mapInArrow(count, f"id {kind}, hashes binary")
-               .groupBy("id").agg(F.collect_list("hashes").alias("repeats"))
-               .withColumnRenamed("id", "owner"))
+    answers = sent.repartitionById(buckets, "bucket").mapInArrow(
+        count, "part int, bucket int, marks array<long>, sizes array<int>, hashes binary")
 
-    def cut(batches):
-        for batch in batches:
-            _, offsets = W.text_buffers(batch["text"])
-            for start, stop in W.slices(offsets, CHUNK_BYTES):
-                part = batch.slice(start, stop - start)
-                yield _kept(part, window)
+    def cut(repeats, batch):
+        _, offsets = W.text_buffers(batch["text"])
+        for start, stop in W.slices(offsets, CHUNK_BYTES):
+            yield _kept(batch.slice(start, stop - start), repeats, window)
 
-    joined = docs.join(repeats, F.col("id").eqNullSafe(F.col("owner")), "left").drop("owner")
     schema = (T.StructType().add("id", docs.schema["id"].dataType).add("carried", docs.schema["carried"].dataType)
               .add("n_words", "long").add("n_removed", "long")
               .add("spans", T.ArrayType(T.StructType().add("start", "long").add("end", "long")))
               .add("kept_text", "string"))
-    result = joined.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    result = meet(docs, answers, buckets, _by_document, cut, schema).withColumnRenamed("id", id_col)
     return result if carry else result.drop("carried")
 
 
-def _kept(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _kept(part: pa.RecordBatch, repeats: tuple[np.ndarray, np.ndarray], window: int) -> pa.RecordBatch:
     n_words, removed, spans, kept = [], [], [], []
     texts = part["text"].cast(pa.large_binary()).fill_null(b"")
-    for text, (n, starts, ends) in zip(texts, _spans(part["text"], part["repeats"], window)):
+    for text, (n, starts, ends) in zip(texts, _spans(part["text"], part["mark"].to_numpy(), repeats, window)):
         words = text.as_py().split()
         left, at = [], 0
         for a, b in zip(starts.tolist(), ends.tolist()):
