@@ -98,6 +98,19 @@ def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def _planes(counts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Counts as binaries, all lowest bytes first, so that the many zeros above them compress away.
+
+    Four bytes are enough: what occurs more often is among the frequent n-grams.
+    """
+    raw = np.ascontiguousarray(counts.astype("<u4")).view(np.uint8).reshape(-1, 4)
+    return pa.array([raw[a:b].T.tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary())
+
+
+def _from_planes(data) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document by the counts of all others.
 
@@ -129,17 +142,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 edges = np.searchsorted(bucket, np.arange(buckets + 1))
                 docs_at = np.searchsorted(starts, edges).astype(np.int32)
                 marks = part["mark"].to_numpy()[row[starts]]
-                more = own > 1  # few n-grams occur twice in a document
-                more_at = np.r_[0, np.cumsum(more)][edges].astype(np.int32)
-                place = np.arange(len(row)) - edges[bucket]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(buckets, dtype=np.int32)),
                     pa.ListArray.from_arrays(docs_at, pa.array(marks)),
                     pa.ListArray.from_arrays(docs_at, pa.array(sizes.astype(np.int32))),
                     _binaries(_packed(grams // np.uint64(buckets) & HASH_MASK), HASH_BYTES * edges[1:]),
-                    pa.ListArray.from_arrays(more_at, pa.array(place[more].astype(np.int32))),
-                    pa.ListArray.from_arrays(more_at, pa.array(own[more].astype(np.int32)))],
-                    ["bucket", "marks", "sizes", "grams", "repeated", "times"])
+                    _planes(own, edges[1:])], ["bucket", "marks", "sizes", "grams", "times"])
 
     def count(batches):
         marks, sizes, grams, own, bucket = [], [], [], [], None
@@ -149,12 +157,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 raw = np.frombuffer(batch["grams"][i].as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
                 full = np.zeros((len(raw), 8), np.uint8)
                 full[:, :HASH_BYTES] = raw
-                n = np.ones(len(raw), np.int64)
-                n[batch["repeated"][i].values.to_numpy()] = batch["times"][i].values.to_numpy()
                 marks.append(batch["marks"][i].values.to_numpy())
                 sizes.append(batch["sizes"][i].values.to_numpy())
                 grams.append(full.reshape(-1).view(np.uint64))
-                own.append(n)
+                own.append(_from_planes(batch["times"][i].as_buffer()))
         if bucket is None or not sum(map(len, grams)):
             return
         grams, own = np.concatenate(grams), np.concatenate(own)
@@ -171,21 +177,16 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         marks, sizes, part = marks[by_part], sizes[by_part], part[by_part]
         docs_at = np.searchsorted(part, np.arange(buckets + 1)).astype(np.int32)
         ends = np.r_[0, np.cumsum(sizes)][docs_at[1:]]
-        # One byte holds nearly every count; larger ones follow as 64-bit numbers.
-        small = np.minimum(others, 255).astype(np.uint8)
-        large_ends = np.r_[0, np.cumsum(others >= 255)][ends]
         yield pa.RecordBatch.from_arrays([
             pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, bucket, np.int32)),
             pa.ListArray.from_arrays(docs_at, pa.array(marks)),
-            pa.ListArray.from_arrays(docs_at, pa.array(sizes.astype(np.int32))), _binaries(small, ends),
-            _binaries(others[others >= 255].view(np.uint8), 8 * large_ends)],
-            ["part", "bucket", "marks", "sizes", "counts", "large"])
+            pa.ListArray.from_arrays(docs_at, pa.array(sizes.astype(np.int32))), _planes(others, ends)],
+            ["part", "bucket", "marks", "sizes", "counts"])
 
     answers = (docs.select("mark", "text")
-               .mapInArrow(send, "bucket int, marks array<long>, sizes array<int>, grams binary, "
-                                 "repeated array<int>, times array<int>")
+               .mapInArrow(send, "bucket int, marks array<long>, sizes array<int>, grams binary, times binary")
                .repartitionById(buckets, "bucket")
-               .mapInArrow(count, "part int, bucket int, marks array<long>, sizes array<int>, counts binary, large binary"))
+               .mapInArrow(count, "part int, bucket int, marks array<long>, sizes array<int>, counts binary"))
 
     def score(known, batch):
         _, offsets = W.text_buffers(batch["text"])
@@ -207,8 +208,7 @@ def _by_document(answers: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]
     for batch in answers:
         for i in range(batch.num_rows):
             own, sizes = batch["marks"][i].values.to_numpy(), batch["sizes"][i].values.to_numpy()
-            n = np.frombuffer(batch["counts"][i].as_buffer(), np.uint8).astype(np.int64)
-            n[n == 255] = np.frombuffer(batch["large"][i].as_buffer(), np.int64)
+            n = _from_planes(batch["counts"][i].as_buffer())
             # Rows that repeat id and text were told the same; once is enough.
             first = np.zeros(len(own), bool)
             first[np.unique(own, return_index=True)[1]] = True
