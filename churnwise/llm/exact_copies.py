@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.storage import written
-from churnwise.operators.ordering import sequential_index
+from churnwise.llm.storage import broadcast_below, written
 
 BLOCK_BYTES = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,8 +38,14 @@ def _blocks(data: Column, size: int) -> Column:
 
 
 def _named(blocks: DataFrame, content: list[str]) -> DataFrame:
-    """Replace ``content`` by ``name``, its number among all distinct contents in sorted order."""
-    names = sequential_index(blocks.select(*content).distinct(), content, "name")
+    """Replace ``content`` by ``name``, a number that all equal contents and no others share.
+
+    The distinct contents are sorted by hash and content, so that blocks which begin alike
+    spread over all tasks, and numbered as they lie; the stored table fixes the numbers.
+    """
+    mark = F.xxhash64(*content)
+    names = written(blocks.select(*content).distinct().repartitionByRange(mark).sortWithinPartitions(mark, *content)
+                    .withColumn("name", F.monotonically_increasing_id()), "numbers")
     return blocks.join(names, content).drop(*content)
 
 
@@ -63,7 +68,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     alike = (described.groupBy("n_bytes", "mark").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows"))
     candidates = written(described.join(alike, ["n_bytes", "mark"]).select("id", "n_bytes", "mark").distinct(),
                          "candidates")
-    texts = docs.join(candidates.withColumnRenamed("id", "candidate"), F.col("id").eqNullSafe(F.col("candidate")))
+    some = broadcast_below(candidates.withColumnRenamed("id", "candidate"), 64 * candidates.count())
+    texts = docs.join(some, F.col("id").eqNullSafe(F.col("candidate")))
     blocks = texts.select("id", "n_bytes", "mark", F.posexplode(
         _with(lower_ascii(F.col("text")).cast("binary"), lambda data: _blocks(data, block_bytes))).alias("at", "block"))
     names = written(_named(written(blocks, "blocks"), ["block"]), "names")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm import words as W
-from churnwise.llm.storage import written
+from churnwise.llm.storage import broadcast_below, written
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 85
@@ -32,7 +32,6 @@ COMPARED_TOGETHER = 500
 PIVOTS = (1, 3)
 BLOCK_SHINGLES = 100_000
 MATRIX_COLUMNS = 4096
-BROADCAST_BYTES = 32 << 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -96,8 +95,7 @@ def _visits(docs: DataFrame, visits: DataFrame, fields: list[str], size: int) ->
     types = dict(visits.dtypes)
     visits = written(visits.groupBy("visitor").agg(F.collect_list(F.struct(*fields)).alias("visits")), "visits")
     rows, structs = visits.agg(F.count("*"), F.coalesce(F.sum(F.size("visits")), F.lit(0))).first()
-    if 40 * rows + 16 * (len(fields) + 1) * structs < BROADCAST_BYTES:
-        visits = F.broadcast(visits)  # measured just now; otherwise the texts are shuffled
+    visits = broadcast_below(visits, 40 * rows + 16 * (len(fields) + 1) * structs)  # else the texts are shuffled
 
     def send(batches):
         for batch in batches:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnwise.session import fresh_path
 
+BROADCAST_BYTES = 32 << 20
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and return the stored table.
@@ -18,6 +21,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_below(df: DataFrame, size: int, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for a broadcast if its ``size``, measured in bytes, is below ``limit``."""
+    return F.broadcast(df) if size < limit else df
+
+
 def partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
