@@ -15,12 +15,13 @@ from churnwise.llm.near_copies import near_copies
 from churnwise.llm.packing import pack_sequences
 from churnwise.llm.quality import judge_quality
 from churnwise.llm.repeated_passages import remove_repeated_passages
-from churnwise.llm.storage import written
+from churnwise.llm.storage import broadcast_below, written
 
 
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id has a verdict of ``kept``."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = written(verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
+    kept = broadcast_below(kept, 32 * kept.count())
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
