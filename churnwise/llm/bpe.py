@@ -31,7 +31,7 @@ from churnwise.llm import words as W
 
 VOCABULARY = "word_bpe_49k.json"
 CHUNK_BYTES = 4 << 20
-CACHE_WORDS = 500_000
+CACHE_WORDS = 250_000
 SHORT_WORD = 64
 NO_MERGE = 1 << 40
 ODD_SPACE = re.compile(r"[\x1c-\x1f]")  # white space to Python, not to Unicode
