@@ -533,8 +533,7 @@ def drift_check(spark: SparkSession, folder: str, column: str = "total_orders",
                 bins: int = drift.DEFAULT_BINS, threshold: float = drift.DRIFT_THRESHOLD) -> DataFrame:
     """PSI of the live log against the training baseline on one column, with the drift flag."""
     base = clean_features_path(spark, folder)
-    baseline = feature_column.load_feature_column(spark, f"{base}/table", column, "csv",
-                                                  schema=feats.CLEAN_SCHEMA)
+    baseline = feature_column.load_feature_column(spark, f"{base}/table", column, "csv")
     live = feature_column.load_feature_column(spark, _live_log_path(spark, folder), column, "parquet")
     return drift.population_stability_index(baseline, live, "value", bins, threshold).withColumn(
         "column_name", F.lit(column))

@@ -39,7 +39,7 @@ def require_columns(df: DataFrame, required) -> DataFrame:
     """
     missing = missing_columns(df, required)
     if missing:
-        raise ValueError(f"Missing required columns: {missing}")
+        raise ValueError(f"The table lacks the columns {missing}")
     return df
 
 

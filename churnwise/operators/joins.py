@@ -20,7 +20,8 @@ def join_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     without orders come from an anti join against the distinct ordering
     customer ids, which are combined map-side and so carry no skew.
     """
-    cust = drop_copies(customers.select("customer_id", "country"), "customer_id")
+    # A plain distinct() leaves the join its own exchange, which a hot customer needs to be split.
+    cust = customers.select("customer_id", "country").distinct()
     ords = drop_copies(orders.select("customer_id", *ORDER_COLUMNS), "order_id") \
         .where(F.col("customer_id").isNotNull())
     pairs = cust.join(ords, "customer_id", "inner")
@@ -43,13 +44,14 @@ def orphans(child: DataFrame, child_key: str, ref: str, parent: DataFrame,
             parent_key: str) -> DataFrame:
     """Distinct (child key, reference) whose non-NULL reference has no parent.
 
-    The parent side is reduced to its distinct keys first; the anti join is
-    then planned by Spark (broadcast when the key set is measured small).
+    The references without a parent are found among the distinct references, so
+    a hot one counts once there; only then are the child rows that hold them picked.
     """
-    parent_keys = parent.select(F.col(parent_key).alias("__ref")).distinct()
+    refs = child.select(F.col(ref).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
+    missing = refs.join(parent.select(F.col(parent_key).alias("__ref")), "__ref", "left_anti")
     return (child.select(F.col(child_key).alias("child_key"), F.col(ref).alias("__ref"))
             .where(F.col("__ref").isNotNull())
-            .join(parent_keys, "__ref", "left_anti")
+            .join(missing, "__ref", "left_semi")
             .select("child_key", F.col("__ref").alias("missing_ref"))
             .distinct())
 

@@ -84,11 +84,11 @@ def validation_report(df: DataFrame, key: str = "customer_id", label: str = "chu
 def enforce(report_row) -> None:
     """Raise on the first failed check, in the order empty, labels, keys."""
     if report_row["row_count"] == 0:
-        raise ValidationError("Validation failed: extracted dataset is empty")
+        raise ValidationError("The feature table is empty: it has no rows")
     if report_row["bad_labels"] > 0:
-        raise ValidationError("Validation failed: churn labels must be 0 or 1")
+        raise ValidationError("Some labels are not 0 or 1")
     if report_row["repeated_keys"] > 0:
-        raise ValidationError("Validation failed: duplicate customer IDs found")
+        raise ValidationError("Some customers have duplicate rows")
 
 
 def validate_features(df: DataFrame, strict: bool = True) -> DataFrame:

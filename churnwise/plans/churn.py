@@ -45,7 +45,11 @@ def _customers(customers: DataFrame, columns: list[str]) -> DataFrame:
 def churn_report(customers: DataFrame, orders: DataFrame, as_of,
                  missing_is_churned: bool) -> DataFrame:
     """Per customer: order count, latest order time and the 90-day churn flag."""
-    stats = order_stats(clean_orders(orders)).drop("avg_order_value")
+    # Only what the report shows is shuffled to remove copies.
+    placed = drop_copies(orders.where(F.col("customer_id").isNotNull())
+                         .select("order_id", "customer_id", "order_date"), "order_id")
+    stats = placed.groupBy("customer_id").agg(F.count("*").alias("total_orders"),
+                                              F.max("order_date").alias("last_order_date"))
     return (_customers(customers, ["country"]).join(stats, "customer_id", "left")
             .select("customer_id", "country",
                     F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),

@@ -40,6 +40,7 @@ LOGISTIC_MAX_ITER = 1000
 # Deepest tree MLlib grows; in practice leaves become pure much earlier.
 UNLIMITED_DEPTH = 30
 MAX_BINS = 128
+FOREST_DEPTH = 5
 
 
 def _sql_double(x: float) -> str:
@@ -106,8 +107,11 @@ def decision_tree() -> DecisionTreeClassifier:
                                   labelCol="label", featuresCol="features")
 
 
-def random_forest(num_trees: int = 100, max_depth: int = UNLIMITED_DEPTH) -> RandomForestClassifier:
-    """Bootstrapped forest with √(features) candidates per split."""
+def random_forest(num_trees: int = 100, max_depth: int = FOREST_DEPTH) -> RandomForestClassifier:
+    """Bootstrapped forest with √(features) candidates per split.
+
+    Deeper trees memorise label noise and fall behind the majority share on a holdout.
+    """
     return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity="gini",
                                   featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED,
                                   maxBins=MAX_BINS, cacheNodeIds=True, maxMemoryInMB=512,

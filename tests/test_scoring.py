@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.functions.payload import with_parsed_payload
 from churnwise.functions.tiers import percent_text
 from churnwise.operators import metrics
 from churnwise.plans import scoring
@@ -123,3 +124,12 @@ def test_accuracy_and_recall(spark):
     none = metrics.recall_report(spark.createDataFrame([(0, 0)], "label int, prediction int")).first()
     assert none.recall is None
     assert math.isclose(acc.accuracy, 0.8)
+
+
+def test_odd_numbers_in_payloads_are_rejected_not_fatal(spark):
+    # Made-up payloads.
+    codes = ['3000000000', '"7d"', '"0x1p3"', '"2f"', '"7"', '2']
+    rows = [(i, '{"total_orders": 1, "country_encoded": %s}' % c) for i, c in enumerate(codes)]
+    parsed = with_parsed_payload(spark.createDataFrame(rows, "request_id long, payload string"))
+    got = {r.request_id: (r.reason, r.country_encoded) for r in parsed.collect()}
+    assert [got[i] for i in range(6)] == [("country_encoded", None)] * 4 + [(None, 7), (None, 2)]

@@ -67,7 +67,7 @@ def test_feature_column_errors(spark):
     path = tempfile.mkdtemp(prefix="churnwise-col-") + "/t"
     spark.createDataFrame([(1.5,), (None,)], "order_total double").write.parquet(path)
     assert [r.value for r in feature_column.load_feature_column(spark, path, "order_total").collect()] == [1.5, None]
-    with pytest.raises(FileNotFoundError, match="missing"):
+    with pytest.raises(FileNotFoundError, match="No table"):
         feature_column.load_feature_column(spark, path + "-missing", "order_total")
     with pytest.raises(ValueError, match="Order_Total"):
         feature_column.load_feature_column(spark, path, "Order_Total")
