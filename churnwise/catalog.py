@@ -150,9 +150,19 @@ def churn_feature_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     return feats.publish_validated(table, output, fresh_path(spark, "model_input_staging"))
 
 
+def _training_key(spark: SparkSession, folder: str, as_of) -> tuple:
+    """Names a result by its input files' sizes and times too, so changed tables are read anew."""
+    state = []
+    for name in ("customers", "customer_orders"):
+        files = _t(spark, folder, name).select("_metadata.file_path", "_metadata.file_size",
+                                               "_metadata.file_modification_time").distinct()
+        state.append(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
+    return (spark.sparkContext.applicationId, folder, str(as_of), *state)
+
+
 def clean_features_path(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> str:
     """Build (once per application) the clean training table and return its folder."""
-    key = (spark.sparkContext.applicationId, folder, str(as_of))
+    key = _training_key(spark, folder, as_of)
     if key not in _clean_cache:
         base = fresh_path(spark, "clean_features")
         feats.write_clean_features(spark, feature_extract(spark, folder, as_of), base)
@@ -368,10 +378,6 @@ def backfill_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
 _model_cache: dict[tuple, dict] = {}
 
 
-def _training_key(spark: SparkSession, folder: str, as_of) -> tuple:
-    return (spark.sparkContext.applicationId, folder, str(as_of))
-
-
 def training_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> dict:
     """Train every candidate once per application and save the best pipeline.
 
