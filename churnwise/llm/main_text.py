@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.storage import hashed_sample
+
 LABELLED_PAGES = 2000
 TAG_COST = -0.05
 PRIOR_WORDS = 200.0
@@ -110,7 +112,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", labelled_pages: int
             yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.string()), pa.array([v[0] for v in n.values()], pa.int64()),
                                               pa.array([v[1] for v in n.values()], pa.int64())], ["kind", "out", "inn"])
 
-    sample = marked.select("html", F.xxhash64("html").alias("at")).orderBy("at").limit(labelled_pages).select("html")
+    sample = hashed_sample(marked, labelled_pages, "html")
     counts = (sample.mapInArrow(count, "kind string, out long, inn long").groupBy("kind")
               .agg(F.sum("out").alias("out"), F.sum("inn").alias("inn")).collect())
     return {r["kind"]: _weight(r["kind"], r["out"], r["inn"]) for r in counts}

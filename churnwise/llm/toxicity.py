@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.storage import hashed_sample
+
 SAMPLE_ROWS = 12_000
 SAMPLE_WORDS = 4_000_000
 KNOWN_WORDS = 500_000
@@ -122,9 +124,9 @@ def fit_grammar(labelled: DataFrame, text_col: str = "text", label_col: str = "t
     many as hold ``sample_words`` words. One half gives a lexicon to the other half's scores
     and the reverse, so that the slope isn't fitted to words that the lexicon was made from.
     """
-    rows = (labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-        .withColumn("at", F.xxhash64("text")).orderBy("at", "label").limit(sample_rows))
+    rows = hashed_sample(labelled.where(F.col(label_col).isin(0, 1)).select(
+        F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")),
+        sample_rows, "text", "label")
     texts, labels, size = [], [], 0
     for row in rows.toLocalIterator():
         size += len(row["text"]) // 6
