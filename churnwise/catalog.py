@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from churnwise.operators import (aggregates, columns, dedup, drift, encoding, joins, prepare,
                                  quality, quantiles, sampling)
 from churnwise.operators.synthetic import backfill_missing_columns as _backfill
-from churnwise.plans import churn, scoring, training
+from churnwise.plans import churn, monitoring, offers, scoring, training
 from churnwise.plans import features as feats
 from churnwise.schemas import CUSTOMER_FEATURES
-from churnwise.sources import csv_io, feature_column, typed_tables
+from churnwise.sources import csv_io, feature_column, typed_tables, versions
 from churnwise.streaming import scoring_stream
-from churnwise.session import fresh_path, work_path
+from churnwise.session import fresh_path, published_path, stored
 from churnwise.sources.tables import drop_copies, read_table, read_tables
 
 # Evaluation date for labels and recency: the day after the last order day
@@ -94,6 +94,23 @@ def churn_rate_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return churn.churn_rate_by_country(feature_extract(spark, folder, as_of))
 
 
+def churn_rate_by_signup_cohort(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Churn rate per signup year and month."""
+    return churn.churn_rate_by_signup_cohort(feature_extract(spark, folder, as_of))
+
+
+def point_in_time_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Features of each customer at four past dates, with the churn that followed."""
+    return churn.point_in_time_features(_t(spark, folder, "customers"),
+                                        _t(spark, folder, "customer_orders"), as_of)
+
+
+def cross_sell_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The product to offer each buyer, by what is ordered together."""
+    return offers.cross_sell_offers(*[_t(spark, folder, t) for t in (
+        "customers", "products", "customer_orders", "order_items")], stored)
+
+
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines, units and revenue per product category."""
     return churn.category_sales(_t(spark, folder, "order_items"), _t(spark, folder, "products"))
@@ -145,9 +162,8 @@ def validate_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 def churn_feature_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                       output: str | None = None) -> DataFrame:
     """Extract, transform, gate and publish the model-input table."""
-    output = output or work_path(spark, "published", "model_input")
     table = feats.transform_features(feature_extract(spark, folder, as_of))
-    return feats.publish_validated(table, output, fresh_path(spark, "model_input_staging"))
+    return feats.publish_validated(table, output or published_path(spark, "model_input"))
 
 
 def _training_key(spark: SparkSession, folder: str, as_of) -> tuple:
@@ -216,7 +232,7 @@ def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose completed-order count lies inside the 1.5·IQR fences."""
-    return prepare.filter_iqr_outliers(feature_extract(spark, folder), "total_orders")
+    return prepare.filter_iqr_outliers(stored(feature_extract(spark, folder), "extract"), "total_orders")
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +253,8 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of every numeric column of the extract."""
     df = feature_extract(spark, folder)
-    return aggregates.describe_numeric(df, columns.numeric_columns(df))
+    numeric = columns.numeric_columns(df)
+    return aggregates.describe_numeric(stored(df.select(*numeric), "numeric_extract"), numeric)
 
 
 def column_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,27 +403,39 @@ def training_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> dict:
     """
     key = _training_key(spark, folder, as_of)
     if key not in _model_cache:
-        base = clean_features_path(spark, folder, as_of)
-        run = training.train_candidates(feats.read_clean_features(spark, base))
-        best = training.choose_best(run["accuracy"])
-        model_path = fresh_path(spark, "churn_model")
-        run["fitted"][best].write().overwrite().save(f"{model_path}/pipeline")
-        state = feats.read_clean_state(spark, base)
-        state.update({"model_name": best, "features": run["features"],
-                      "params": run["params"][best]})
-        spark.createDataFrame([(_json.dumps(state, default=str),)], "state string") \
-            .coalesce(1).write.mode("overwrite").text(f"{model_path}/preparation")
-        # One record per candidate run: name, parameters, holdout accuracy, chosen or not.
-        runs = [(i, name, run["params"][name], float(run["accuracy"][name]), name == best)
-                for i, name in enumerate(training.MODEL_NAMES)]
-        spark.createDataFrame(runs, "position int, model_name string, params map<string,string>, "
-                                    "accuracy double, is_best boolean") \
-            .write.mode("overwrite").parquet(f"{model_path}/runs")
-        run["best"], run["model_path"] = best, model_path
-        _model_cache[key] = run
+        _model_cache[key] = _train_and_save(spark, clean_features_path(spark, folder, as_of))
     return _model_cache[key]
 
 
+def _train_and_save(spark: SparkSession, base: str) -> dict:
+    """Train on the clean table in folder ``base``; save the winner with all it needs to score."""
+    run = training.train_candidates(feats.read_clean_features(spark, base))
+    best = training.choose_best(run["accuracy"])
+    model_path = fresh_path(spark, "churn_model")
+    run["fitted"][best].write().overwrite().save(f"{model_path}/pipeline")
+    state = feats.read_clean_state(spark, base)
+    state.update({"model_name": best, "features": run["features"], "params": run["params"][best]})
+    spark.createDataFrame([(_json.dumps(state, default=str),)], "state string") \
+        .coalesce(1).write.text(f"{model_path}/preparation")
+    spark.read.parquet(f"{base}/country_dictionary").write.parquet(f"{model_path}/country_dictionary")
+    # One record per candidate run: name, parameters, holdout accuracy and recall, chosen or not.
+    runs = [(i, name, run["params"][name], float(run["accuracy"][name]),
+             run["confusion"][name]["recall"], name == best)
+            for i, name in enumerate(training.MODEL_NAMES)]
+    spark.createDataFrame(runs, "position int, model_name string, params map<string,string>, "
+                                "accuracy double, recall double, is_best boolean") \
+        .write.parquet(f"{model_path}/runs")
+    run["best"], run["model_path"] = best, model_path
+    return run
+
+
+def _prepared_by(spark: SparkSession, model_path: str, features: DataFrame) -> DataFrame:
+    """Model inputs of ``features`` with the fill values and country codes saved with a model."""
+    state = _json.loads(spark.read.text(f"{model_path.rstrip('/')}/preparation").first()[0])
+    dictionary = spark.read.parquet(f"{model_path.rstrip('/')}/country_dictionary")
+    return feats.prepare_with(features, state, dictionary)
+
+
 def saved_model(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                 model_path: str | None = None) -> PipelineModel:
     """The saved best model: loaded from ``model_path`` (a folder written by a
@@ -437,6 +466,16 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
                                        "params map<string,string>, accuracy double")
 
 
+def model_recall_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, accuracy and churn recall of each candidate on the holdout."""
+    run = training_run(spark, folder)
+    rows = [(name, *[run["confusion"][name][c] for c in ("tp", "fn", "fp", "tn")],
+             float(run["accuracy"][name]), run["confusion"][name]["recall"])
+            for name in training.MODEL_NAMES]
+    return spark.createDataFrame(rows, "model_name string, tp bigint, fn bigint, fp bigint, tn bigint, "
+                                       "accuracy double, recall double")
+
+
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Mean three-fold accuracy per forest grid point and the chosen one."""
     rows = [(r["num_trees"], r["max_depth"], r["mean_accuracy"], r["is_best"])
@@ -471,7 +510,7 @@ def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 def fit_scaled_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Scaling statistics held by the fitted unit: training rows only."""
     run = training_run(spark, folder)
-    rows = training.scaler_statistics(run["train"], run["features"])
+    rows = training.scaler_statistics(run["fitted"]["LogisticRegression"])
     return spark.createDataFrame(rows, "feature_name string, mean double, std double")
 
 
@@ -566,17 +605,49 @@ def stream_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
     stream = scoring_stream.request_stream(spark, folder, "score_requests.parquet")
     scoring_stream.run_drift_monitor(stream, clean_features(spark, folder), "total_orders",
                                      out, ckpt).awaitTermination()
-    return spark.read.parquet(f"{out}/latest").select("column_name", "psi", "bins_used", "drift")
+    latest = spark.read.parquet(f"{out}/latest")
+    if latest.first()["live_rows"] == 0:
+        raise ValueError("no request was accepted, so there is nothing to compare with the baseline")
+    return latest.select("column_name", "psi", "bins_used", "drift")
+
+
+def weekly_monitoring_report(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Requests, rejections, predicted churners and drift per week."""
+    return monitoring.weekly_monitoring_report(
+        _t(spark, folder, "score_requests"), saved_model(spark, folder, model_path=model_path),
+        clean_features(spark, folder))
 
 
 def score_customer_base(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                         output: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Every customer scored with the saved model; the risk table is replaced."""
+    """Every customer scored with the saved model; the risk table gets a new version.
+
+    A model given by ``model_path`` brings its own fill values and country codes.
+    """
     model = saved_model(spark, folder, as_of, model_path=model_path)
-    transformed = feats.transform_features(feature_extract(spark, folder, as_of))
-    output = output or work_path(spark, "published", "customer_risk")
-    scoring.score_customers(transformed, model).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    features = feature_extract(spark, folder, as_of)
+    if model_path:
+        scores = scoring.score_prepared(_prepared_by(spark, model_path, features), model).select(
+            "customer_id", "churn_risk", "probability", "risk_tier")
+    else:
+        scores = scoring.score_customers(feats.transform_features(features), model)
+    return versions.publish(scores, output or published_path(spark, "customer_risk"))
+
+
+def score_new_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                        joined_from=dt.date(2024, 7, 1)) -> DataFrame:
+    """Customers who joined from ``joined_from`` on, scored by a model that never saw them.
+
+    The model, its fill values and its country codes come from all other
+    customers, so new customers never change each other's scores.
+    """
+    features = stored(feature_extract(spark, folder, as_of), "extract")
+    is_new = F.coalesce(F.col("signup_date") >= F.lit(joined_from), F.lit(False))
+    base = fresh_path(spark, "known_customers")
+    feats.write_clean_features(spark, features.where(~is_new), base)
+    model_path = _train_and_save(spark, base)["model_path"]
+    prepared = _prepared_by(spark, model_path, features.where(is_new))
+    return scoring.score_prepared(prepared, saved_model(spark, folder, model_path=model_path)).drop("risk_tier")
 
 
 def risk_tier_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,87 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.numeric import nan_to_null
-from churnwise.operators.ordering import sequential_index
-
-# Columns with at most this many distinct values (estimated) take their exact
-# quantiles with one ``percentile`` aggregate, whose final merge holds one
-# entry per distinct value; beyond it a distributed sort ranks the values.
-MAX_DISTINCT_IN_ONE_TASK = 1_000_000
+from churnwise.session import checkpoint_dir
 
 # Default relative rank error of approximate quantiles (1 / accuracy).
 APPROX_ACCURACY = 10_000
 
 
-def _interpolate(pos: float, lo_val: float, hi_val: float) -> float:
-    lo = int(pos // 1)
-    if hi_val == lo_val:
-        return lo_val
-    return (lo + 1 - pos) * lo_val + (pos - lo) * hi_val
+def values_at_ranks(values: DataFrame, ranks_of) -> tuple[dict[int, int], dict[tuple[int, int], object]]:
+    """Exact values at chosen ranks of several columns.
 
+    ``values`` has rows (``c``: column number, ``v``: a value, never NULL) and
+    ``ranks_of(n)`` gives the wanted 0-based ranks of a column with n values.
+    Returns each column's n and the value per (column, rank).
 
-def _ranked_quantiles(values: DataFrame, qs: list[float]) -> list[float] | None:
-    """Exact quantiles of column ``v`` by sorting: rows at the needed ranks only."""
-    n = values.count()
-    if n == 0:
-        return None
-    wanted = {}
-    for q in qs:
-        pos = q * (n - 1)
-        wanted[q] = (pos, int(pos // 1), min(int(pos // 1) + 1, n - 1))
-    ranks = sorted({r for _, lo, hi in wanted.values() for r in (lo, hi)})
-    # The tie-break spreads a heavily repeated value over several range partitions.
-    ranked = sequential_index(values.withColumn("__tie", F.monotonically_increasing_id()),
-                              ["v", "__tie"], "rank")
-    found = {r["rank"]: float(r["v"]) for r in
-             ranked.where(F.col("rank").isin(ranks)).select("rank", "v").collect()}
-    return [_interpolate(pos, found[lo], found[hi]) for pos, lo, hi in
-            (wanted[q] for q in qs)]
-
-
-def exact_quantile_table(df: DataFrame, columns: list[str], qs: list[float],
-                         max_distinct: int = MAX_DISTINCT_IN_ONE_TASK,
-                         distinct_estimates: dict[str, int] | None = None
-                         ) -> dict[str, list[float] | None]:
+    Rows are first counted per distinct value, so a value that fills much of
+    a column is one row. The counts are sorted by range and stored; one total
+    per column and partition tells which partitions hold the wanted ranks,
+    and only those are searched.
+    """
+    spark = values.sparkSession
+    checkpoint_dir(spark)
+    counts = (values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange("c", "v").withColumn("part", F.spark_partition_id()).checkpoint())
+    totals = counts.groupBy("c", "part").agg(F.sum("n").alias("n")).orderBy("c", "part").collect()
+    sizes: dict[int, int] = {}
+    for t in totals:
+        sizes[t["c"]] = sizes.get(t["c"], 0) + t["n"]
+    wanted, before = [], dict.fromkeys(sizes, 0)
+    for t in totals:
+        c, first = t["c"], before[t["c"]]
+        wanted += [(c, t["part"], r, r - first) for r in sorted(set(ranks_of(sizes[c])))
+                   if first <= r < first + t["n"]]
+        before[c] += t["n"]
+    if not wanted:
+        return sizes, {}
+    places = spark.createDataFrame(wanted, "c int, part int, rank long, place long")
+    # At most one row per wanted rank, so both joins may broadcast it.
+    searched = counts.join(F.broadcast(places.select("c", "part").distinct()), ["c", "part"], "left_semi")
+    upto = searched.withColumn("upto", F.sum("n").over(
+        Window.partitionBy("c", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
+    found = (upto.join(F.broadcast(places), ["c", "part"])
+             .where((F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - F.col("n")))
+             .select("c", "rank", "v").collect())
+    return sizes, {(r["c"], r["rank"]): r["v"] for r in found}
+
+
+def exact_quantile_table(df: DataFrame, columns: list[str],
+                         qs: list[float]) -> dict[str, list[float] | None]:
     """Exact quantiles (linear interpolation at q·(n − 1)) of several columns.
 
-    NULL and NaN are ignored; a column without values maps to None. One
-    pass estimates each column's distinct count; low-cardinality columns
-    then share a single ``percentile`` aggregate, high-cardinality ones are
-    ranked by a distributed sort. Callers that already aggregated the table
-    may pass ``distinct_estimates`` (``approx_count_distinct`` per column) to
-    skip the estimating pass.
+    NULL and NaN are ignored; a column without values maps to None.
     """
-    vals = {c: nan_to_null(F.col(c)) for c in columns}
-    est = distinct_estimates or df.agg(
-        *[F.approx_count_distinct(v, 0.02).alias(c) for c, v in vals.items()]).first().asDict()
-    small = [c for c in columns if est[c] <= max_distinct]
-    large = [c for c in columns if est[c] > max_distinct]
+    if not columns:
+        return {}
+    cells = F.array(*[F.struct(F.lit(i).alias("c"), nan_to_null(F.col(c)).alias("v"))
+                      for i, c in enumerate(columns)])
+    values = df.select(F.inline(cells)).where(F.col("v").isNotNull())
+
+    def neighbours(n: int) -> list[int]:
+        return [min(int(q * (n - 1)) + step, n - 1) for q in qs for step in (0, 1)]
+
+    sizes, at = values_at_ranks(values, neighbours)
     out: dict[str, list[float] | None] = {}
-    if small:
-        qarr = F.array(*[F.lit(float(q)) for q in qs])
-        row = df.agg(*[F.percentile(vals[c], qarr).alias(c) for c in small]).first()
-        for c in small:
-            out[c] = None if row[c] is None else [float(x) for x in row[c]]
-    for c in large:
-        values = df.select(vals[c].alias("v")).where(F.col("v").isNotNull())
-        out[c] = _ranked_quantiles(values, qs)
+    for i, c in enumerate(columns):
+        if i not in sizes:
+            out[c] = None
+            continue
+        n, out[c] = sizes[i], []
+        for q in qs:
+            pos = q * (n - 1)
+            low = int(pos)
+            a, b = at[i, low], at[i, min(low + 1, n - 1)]
+            out[c].append(float(a if a == b else (low + 1 - pos) * a + (pos - low) * b))
     return out
 
 
-def exact_quantile_values(df: DataFrame, column: str, qs: list[float],
-                          max_distinct: int = MAX_DISTINCT_IN_ONE_TASK) -> list[float] | None:
+def exact_quantile_values(df: DataFrame, column: str, qs: list[float]) -> list[float] | None:
     """Exact quantiles of one column; None when it has no non-NULL, non-NaN value."""
-    return exact_quantile_table(df, [column], qs, max_distinct)[column]
+    return exact_quantile_table(df, [column], qs)[column]
 
 
-def exact_quantiles(df: DataFrame, column: str, qs: list[float],
-                    max_distinct: int = MAX_DISTINCT_IN_ONE_TASK) -> DataFrame:
+def exact_quantiles(df: DataFrame, column: str, qs: list[float]) -> DataFrame:
     """One row per q: ``q``, ``value``. Fails when the column has no values."""
-    values = exact_quantile_values(df, column, qs, max_distinct)
+    values = exact_quantile_values(df, column, qs)
     if values is None:
         raise ValueError(f"column {column!r} has no values to take quantiles of")
     return df.sparkSession.createDataFrame(

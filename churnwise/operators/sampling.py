@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.hashing import seeded_uniform
 from churnwise.operators.ordering import sequential_index
+from churnwise.operators.quantiles import values_at_ranks
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -18,11 +19,18 @@ FOLDS = 3
 
 
 def limit_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
-    """The first ``n`` rows in ``order`` (all if fewer).
+    """The first ``n`` rows in ``order``, NULLs first (all if fewer).
 
-    A top-n: each partition keeps its own n best rows and one task merges
-    them, so memory is bounded by n, not by the table.
+    The n-th smallest value of the first order column is found with a
+    distributed rank over that column alone. Rows beyond it are filtered out
+    where they are, so the task that takes the first n receives about n rows
+    however many partitions there are; rows equal to that value also reach it.
     """
+    lead = F.col(order[0])
+    values = df.select(F.lit(0).alias("c"), lead.alias("v")).where(F.col("v").isNotNull())
+    _, found = values_at_ranks(values, lambda rows: [n - 1] if 0 < n <= rows else [])
+    if found:
+        df = df.where(lead.isNull() | (lead <= F.lit(found[0, n - 1])))
     return df.orderBy(*order).limit(n)
 
 
@@ -34,7 +42,7 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int = SPLIT_SEED) -> Data
     any layout, another seed another sample.
     """
     u = seeded_uniform(seed, F.col(key), salt="sample:")
-    return df.withColumn("__u", u).orderBy("__u", key).limit(n).drop("__u")
+    return limit_rows(df.withColumn("__u", u), n, ["__u", key]).drop("__u")
 
 
 def test_membership(key: str, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE):

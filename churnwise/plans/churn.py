@@ -9,11 +9,15 @@ shuffle hash-partitioned on that key, so the join adds no exchange.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.dates import calendar_days, churn_flag, elapsed_days, parse_date_strict
-from churnwise.operators.aggregates import order_stats
+from churnwise.functions.dates import (CHURN_WINDOW_DAYS, calendar_days, churn_flag, elapsed_days,
+                                       parse_date_strict)
+from churnwise.operators.aggregates import mean_as_double, order_stats
+from churnwise.operators.sampling import limit_rows
 from churnwise.sources.tables import drop_copies
 
 COMPLETED = "completed"
@@ -72,9 +76,9 @@ def churn_report_preaggregated(customers: DataFrame, orders: DataFrame, as_of) -
     return churn_report(customers, orders, as_of, missing_is_churned=True)
 
 
-def _completed_stats(customers: DataFrame, orders: DataFrame, columns: list[str]) -> DataFrame:
+def _with_completed_stats(customers: DataFrame, orders: DataFrame) -> DataFrame:
     stats = order_stats(clean_orders(orders, completed_only=True))
-    return _customers(customers, columns).join(stats, "customer_id", "left")
+    return customers.join(stats, "customer_id", "left")
 
 
 def customer_features(customers: DataFrame, orders: DataFrame, as_of) -> DataFrame:
@@ -86,7 +90,8 @@ def customer_features(customers: DataFrame, orders: DataFrame, as_of) -> DataFra
     or the last one is before the 90-day cutoff. The signup text becomes a
     date, NULL when it is not a valid ``yyyy-MM-dd`` day.
     """
-    joined = _completed_stats(customers, orders, ["country", "signup_date", "marketing_opt_in"])
+    joined = _with_completed_stats(
+        _customers(customers, ["country", "signup_date", "marketing_opt_in"]), orders)
     last = F.col("last_order_date")
     return joined.select(
         "customer_id", "country",
@@ -103,23 +108,25 @@ def training_extract(customers: DataFrame, orders: DataFrame, as_of,
     """The training variant of the extract: recency in whole elapsed days,
     no signup or opt-in columns, the ``max_rows`` smallest customer ids.
 
-    The cap is the feature: a top-n by key, computed per partition and
-    merged, so no more than ``max_rows`` rows meet in one task.
+    The cap is the feature. It is applied to the customers before their
+    orders are joined.
     """
-    joined = _completed_stats(customers, orders, ["country"])
+    first = limit_rows(_customers(customers, ["country"]), max_rows, ["customer_id"])
+    joined = _with_completed_stats(first, orders)
     last = F.col("last_order_date")
-    return (joined.select(
+    return joined.select(
         "customer_id", "country",
         F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
         F.coalesce("avg_order_value", F.lit(0.0)).cast("double").alias("avg_order_value"),
         elapsed_days(last, as_of).alias("days_since_last_order"),
         churn_flag(last, as_of, missing_is_churned=True).alias("churned"))
-        .orderBy("customer_id").limit(max_rows))
 
 
 def recency_days(customers: DataFrame, orders: DataFrame, as_of) -> DataFrame:
     """Calendar days and whole elapsed 24-hour periods since the last completed order."""
-    completed = clean_orders(orders, completed_only=True).groupBy("customer_id").agg(
+    # Copies of an order cannot change a maximum, so they stay.
+    completed = orders.where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"))
     last = F.col("last_order_date")
     return (_customers(customers, []).join(completed, "customer_id", "left")
@@ -135,7 +142,7 @@ def churn_label_comparison(customers: DataFrame, orders: DataFrame, as_of) -> Da
     and the latest completed order, so the three labels cost one shuffle of
     pre-aggregated rows and one join.
     """
-    last = clean_orders(orders).groupBy("customer_id").agg(
+    last = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("last_any"),
         F.max(F.when(F.col("status") == COMPLETED, F.col("order_date"))).alias("last_completed"))
     labelled = _customers(customers, []).join(last, "customer_id", "left").select(
@@ -146,8 +153,6 @@ def churn_label_comparison(customers: DataFrame, orders: DataFrame, as_of) -> Da
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
-
-
 def churn_rate_by_country(features: DataFrame) -> DataFrame:
     """Per stored country value (NULL as its own group): customers, churned
     customers, churn rate and mean completed orders, from the feature extract.
@@ -162,6 +167,60 @@ def churn_rate_by_country(features: DataFrame) -> DataFrame:
         F.avg(F.col("total_orders").cast("double")).alias("avg_total_orders"))
 
 
+def churn_rate_by_signup_cohort(features: DataFrame) -> DataFrame:
+    """Per signup year and month: customers, churned ones, churn rate and how many never ordered.
+
+    Customers without a valid signup date form one group of their own.
+    ``no_dated_order`` counts those without a dated completed order; they are
+    the churned customers whose recency is 0, since others are churned only
+    after 90 days.
+    """
+    never = (F.col("churned") == 1) & (F.col("days_since_last_order") == 0)
+    return features.groupBy(F.year("signup_date").alias("signup_year"),
+                            F.month("signup_date").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("churned") == 1).alias("churned"),
+        F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+        F.count_if(never).alias("no_dated_order"))
+
+
+def point_in_time_features(customers: DataFrame, orders: DataFrame, as_of,
+                           days_back: tuple[int, ...] = (90, 180, 270, 360)) -> DataFrame:
+    """What was known about each customer at past dates, and whether they then churned.
+
+    One row per snapshot (``as_of`` less each of ``days_back``) and customer
+    who had signed up by then or has no valid signup date. Features use dated
+    completed orders before the snapshot; ``churned`` is 0 when one falls in
+    the 90 days from it. All snapshots come from one aggregate over the
+    orders, which keeps one row per customer.
+    """
+    days = [as_of - dt.timedelta(days=d) for d in days_back]
+    placed, total = F.col("order_date"), F.col("order_total")
+    stats = []
+    for i, day in enumerate(days):
+        start = F.lit(day).cast("timestamp_ntz")
+        end = F.lit(day + dt.timedelta(days=CHURN_WINDOW_DAYS)).cast("timestamp_ntz")
+        stats += [F.count_if(placed < start).alias(f"n{i}"),
+                  mean_as_double(F.when(placed < start, total)).alias(f"mean{i}"),
+                  F.max(F.when(placed < start, placed)).alias(f"last{i}"),
+                  F.count_if((placed >= start) & (placed < end)).alias(f"next{i}")]
+    dated = clean_orders(orders.where(placed.isNotNull()), completed_only=True)
+    known = _customers(customers, ["country", "signup_date", "marketing_opt_in"]).withColumn(
+        "signup_date", parse_date_strict(F.col("signup_date")))
+    joined = known.join(dated.groupBy("customer_id").agg(*stats), "customer_id", "left")
+    snapshots = F.array(*[F.struct(
+        F.lit(day).alias("snapshot_date"),
+        F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("long").alias("total_orders"),
+        F.coalesce(F.col(f"mean{i}"), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(F.datediff(F.lit(day), F.col(f"last{i}").cast("date")), F.lit(0))
+        .alias("days_since_last_order"),
+        F.when(F.col(f"next{i}") > 0, 0).otherwise(1).alias("churned")) for i, day in enumerate(days)])
+    return (joined.select("customer_id", "country", "signup_date", "marketing_opt_in", F.inline(snapshots))
+            .where(F.col("signup_date").isNull() | (F.col("signup_date") < F.col("snapshot_date")))
+            .select("snapshot_date", "customer_id", "country", "signup_date", "marketing_opt_in",
+                    "total_orders", "avg_order_value", "days_since_last_order", "churned"))
+
+
 def category_sales(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Per product category (NULL as its own group): order lines, units and revenue.
 

@@ -118,3 +118,57 @@ FROM order_items i JOIN (SELECT DISTINCT product_id, category FROM products) p
   ON i.product_id = p.product_id
 GROUP BY p.category
 """
+
+CHURN_RATE_BY_SIGNUP_COHORT_SQL = """
+WITH never AS (
+  SELECT DISTINCT customer_id FROM customers WHERE customer_id NOT IN (
+    SELECT customer_id FROM customer_orders
+    WHERE status = 'completed' AND order_date IS NOT NULL AND customer_id IS NOT NULL))
+SELECT CAST(year(signup_date) AS INTEGER) AS signup_year,
+       CAST(month(signup_date) AS INTEGER) AS signup_month,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(churned) AS BIGINT) AS churned,
+       sum(churned) / count(*) AS churn_rate, CAST(count(n.customer_id) AS BIGINT) AS no_dated_order
+FROM (""" + CUSTOMER_FEATURES_SQL + """) f LEFT JOIN never n ON f.customer_id = n.customer_id
+GROUP BY ALL
+"""
+
+POINT_IN_TIME_FEATURES_SQL = """
+WITH snapshots AS (SELECT CAST(DATE '2024-12-01' - d AS DATE) AS day
+                   FROM (VALUES (90), (180), (270), (360)) t(d)),
+c AS (SELECT DISTINCT customer_id, country, marketing_opt_in,
+             CASE WHEN regexp_full_match(signup_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN TRY_CAST(signup_date AS DATE) END AS signup_date FROM customers),
+o AS (SELECT DISTINCT * FROM customer_orders WHERE status = 'completed' AND order_date IS NOT NULL)
+SELECT s.day AS snapshot_date, c.customer_id, c.country, c.signup_date, c.marketing_opt_in,
+       CAST(count(o.order_id) FILTER (o.order_date < s.day) AS BIGINT) AS total_orders,
+       coalesce(CAST(sum(o.order_total) FILTER (o.order_date < s.day) AS DOUBLE)
+                / nullif(count(o.order_total) FILTER (o.order_date < s.day), 0), 0) AS avg_order_value,
+       CAST(coalesce(date_diff('day', CAST(max(o.order_date) FILTER (o.order_date < s.day) AS DATE),
+                               s.day), 0) AS INTEGER) AS days_since_last_order,
+       CAST(CASE WHEN count(o.order_id) FILTER (o.order_date >= s.day AND o.order_date < s.day + 90) > 0
+                 THEN 0 ELSE 1 END AS INTEGER) AS churned
+FROM c CROSS JOIN snapshots s LEFT JOIN o ON o.customer_id = c.customer_id
+WHERE c.signup_date IS NULL OR c.signup_date < s.day
+GROUP BY s.day, c.customer_id, c.country, c.signup_date, c.marketing_opt_in
+"""
+
+CROSS_SELL_OFFERS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT o.order_id, o.customer_id, i.product_id, p.active
+  FROM order_items i JOIN customer_orders o ON i.order_id = o.order_id AND o.status = 'completed'
+  JOIN products p ON i.product_id = p.product_id),
+pairs AS (SELECT a.product_id AS bought, b.product_id AS offer, count(*) AS n
+          FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+          WHERE b.active GROUP BY ALL),
+bought AS (SELECT DISTINCT customer_id, product_id FROM lines
+           WHERE customer_id IN (SELECT customer_id FROM customers)),
+ranked AS (SELECT b.customer_id, p.offer, p.bought, p.n,
+                  row_number() OVER (PARTITION BY b.customer_id ORDER BY p.n DESC, p.offer, p.bought) AS place
+           FROM bought b JOIN pairs p ON b.product_id = p.bought
+           WHERE NOT EXISTS (SELECT 1 FROM bought x
+                             WHERE x.customer_id = b.customer_id AND x.product_id = p.offer))
+SELECT b.customer_id, r.offer AS product_id, r.bought AS bought_product_id,
+       CAST(r.n AS BIGINT) AS orders_together
+FROM (SELECT DISTINCT customer_id FROM bought) b
+LEFT JOIN ranked r ON b.customer_id = r.customer_id AND r.place = 1
+"""

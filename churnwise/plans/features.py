@@ -4,7 +4,6 @@ clean training table that doubles as the drift baseline."""
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from churnwise.operators.ordering import first_per_key
 from churnwise.operators.prepare import apply_fences, fit_iqr_fences, fit_prune_correlated
 from churnwise.operators.quality import enforce, validation_report
 from churnwise.session import checkpoint_dir
+from churnwise.sources.versions import make_current, new_version
 
 REQUIRED_FEATURE_COLUMNS = ["customer_id", "country", "signup_date", "marketing_opt_in",
                             "total_orders", "churned"]
@@ -27,16 +27,6 @@ TRANSFORMED_COLUMNS = ["customer_id", "marketing_opt_in", "total_orders", "churn
 PRUNE_CANDIDATES = ["total_orders", "signup_year", "signup_month", "country_encoded"]
 IMPUTED_COLUMNS = ["country", "marketing_opt_in"]
 
-TRANSFORMED_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("marketing_opt_in", T.BooleanType()),
-    T.StructField("total_orders", T.LongType()),
-    T.StructField("churned", T.IntegerType()),
-    T.StructField("signup_year", T.IntegerType()),
-    T.StructField("signup_month", T.IntegerType()),
-    T.StructField("country_encoded", T.IntegerType()),
-])
-
 CLEAN_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("marketing_opt_in", T.BooleanType()),
@@ -79,18 +69,34 @@ def transform_features(features: DataFrame) -> DataFrame:
     return df.select(*TRANSFORMED_COLUMNS)
 
 
-def publish_validated(df: DataFrame, output: str, staging: str) -> DataFrame:
-    """Write ``df`` to ``staging``, gate it, then replace ``output`` with it.
+def publish_validated(df: DataFrame, output: str) -> DataFrame:
+    """Write ``df`` as a new version of ``output``, gate it, then make it the current one.
 
-    The gate reads the staged rows, so what is checked is exactly what is
-    published; when it fails, ``output`` is left untouched.
+    The gate reads the written rows, so what is checked is exactly what is
+    published; when it fails, the earlier version stays current.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    enforce(validation_report(staged).first())
-    staged.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    version = new_version(output)
+    df.write.parquet(version)
+    written = spark.read.parquet(version)
+    enforce(validation_report(written).first())
+    make_current(spark, output, version)
+    return written
+
+
+def prepare_with(features: DataFrame, state: dict, dictionary: DataFrame) -> DataFrame:
+    """Model inputs prepared with what an earlier training run learned.
+
+    NULL country and opt-in take the learned fill values and country its
+    learned code (NULL for a country unseen then); nothing is learned from
+    ``features`` and no row is dropped.
+    """
+    df = impute_with(features, state["modes"])
+    df = encode_with_dictionary(df, "country", dictionary, "country_encoded", missing_code=None)
+    day = _signup_day(df)
+    return df.select("customer_id", log1p(F.coalesce("total_orders", F.lit(0))).alias("total_orders"),
+                     "country_encoded", signup_year(day).alias("signup_year"),
+                     signup_month(day).alias("signup_month"), "marketing_opt_in")
 
 
 def fit_clean_features(features: DataFrame) -> tuple[DataFrame, dict, DataFrame]:
@@ -150,7 +156,3 @@ def read_clean_features(spark: SparkSession, base: str, kept: list[str] | None =
 
 def read_clean_state(spark: SparkSession, base: str) -> dict:
     return json.loads(spark.read.text(f"{base.rstrip('/')}/state").first()[0])
-
-
-def staging_name() -> str:
-    return f"staging-{uuid.uuid4().hex[:12]}"

@@ -122,6 +122,13 @@ def score_customers(transformed: DataFrame, model: PipelineModel) -> DataFrame:
     return score_with_model(aligned, model, ["customer_id"])
 
 
+def score_prepared(prepared: DataFrame, model: PipelineModel) -> DataFrame:
+    """Prepared model inputs as they are, with churn_risk and probability beside them."""
+    rows = prepared.withColumn("inputs", F.struct(*prepared.columns))
+    return score_with_model(rows, model, ["inputs"]).select("inputs.*", "churn_risk", "probability",
+                                                            "risk_tier")
+
+
 def with_tier_actions(df: DataFrame) -> DataFrame:
     return df.withColumn("risk_tier", risk_tier(F.col("probability"))) \
         .withColumn("action", tier_action(F.col("risk_tier")))

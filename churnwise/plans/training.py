@@ -10,6 +10,7 @@ scaling statistics together with the classifier.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -24,6 +25,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.operators.metrics import recall_report
 from churnwise.operators.prepare import fit_standard_scaler
 from churnwise.operators.sampling import FOLDS, stratified_folds, train_test_split
 
@@ -71,7 +73,8 @@ class PopulationScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
             if mean is None:
                 expr = "CAST(NULL AS DOUBLE)"
             elif not std or not math.isfinite(std):
-                expr = f"CASE WHEN {x} IS NULL THEN NULL ELSE CAST(0.0 AS DOUBLE) END"
+                # Always 0, yet the fitted stage still tells the column's mean and deviation.
+                expr = f"({x} - {_sql_double(mean)}) * {_sql_double(0.0)}"
             else:
                 expr = f"({x} - {_sql_double(mean)}) / {_sql_double(std)}"
             exprs.append(f"{expr} AS `{c}{SCALED_SUFFIX}`")
@@ -134,9 +137,10 @@ def predictions(model: PipelineModel, df: DataFrame, key: str = KEY) -> DataFram
                       vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def accuracy_of(pred: DataFrame) -> float:
-    row = pred.agg(F.avg((F.col("prediction") == F.col("label").cast("int")).cast("double"))).first()
-    return float(row[0]) if row[0] is not None else 0.0
+def accuracy_of(counts: dict) -> float:
+    """Share of correct predictions from confusion counts; 0 without rows."""
+    rows = sum(counts[c] for c in ("tp", "fn", "fp", "tn"))
+    return (counts["tp"] + counts["tn"]) / rows if rows else 0.0
 
 
 def majority_rate(df: DataFrame, label: str = "label") -> float | None:
@@ -198,11 +202,13 @@ def train_candidates(clean: DataFrame, parallelism: int = 4) -> dict:
         params["RandomForest"] = {"numTrees": str(best_point["num_trees"]),
                                   "maxDepth": str(best_point["max_depth"]),
                                   "featureSubsetStrategy": "sqrt", "seed": str(SEED)}
-        accuracy = {name: accuracy_of(predictions(fitted[name], test)) for name in MODEL_NAMES}
+        confusion = {name: recall_report(predictions(fitted[name], test)).first().asDict()
+                     for name in MODEL_NAMES}
+        accuracy = {name: accuracy_of(confusion[name]) for name in MODEL_NAMES}
     finally:
         train.unpersist()
     return {"features": features, "train": train, "test": test, "fitted": fitted,
-            "params": params, "accuracy": accuracy, "grid": grid_rows,
+            "params": params, "accuracy": accuracy, "confusion": confusion, "grid": grid_rows,
             "majority_rate": majority_rate(test)}
 
 
@@ -238,7 +244,9 @@ def model_features(model: PipelineModel) -> list[str]:
     raise ValueError("the model has no feature assembler")
 
 
-def scaler_statistics(train: DataFrame, features: list[str]) -> list[tuple[str, float, float]]:
-    stats = fit_standard_scaler(train.select(*[F.col(c).cast("double").alias(c) for c in features]),
-                                features)
-    return [(c, stats[c][0], stats[c][1]) for c in features]
+def scaler_statistics(model: PipelineModel) -> list[tuple[str, float, float]]:
+    """(feature, mean, population deviation) as the fitted pipeline holds them."""
+    statement = next(s for s in model.stages if isinstance(s, SQLTransformer)).getStatement()
+    number = r"CAST\('(\S+)' AS DOUBLE\)"
+    found = re.findall(rf"- {number}\) [/*] {number} AS `(.+?){SCALED_SUFFIX}`", statement)
+    return [(name, float(mean), float(std)) for mean, std, name in found]

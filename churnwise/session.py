@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for the zone-less timestamps,
 # adaptive execution for runtime broadcast, partition coalescing and skew
@@ -18,6 +18,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Stream state on local disk rather than in executor memory, backed up in the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A request that repeats a field is still JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -70,6 +75,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "churnwise", app, *parts])
 
 
+def published_path(spark: SparkSession, name: str) -> str:
+    """Where a published table stays across applications, below the shared folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/churnwise/published/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for results used more than once."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A never-used path below :func:`work_path`, for one run's output."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

@@ -20,6 +20,9 @@ CASES = [
     ("join_customer_orders", churn_sql.JOIN_CUSTOMER_ORDERS_SQL),
     ("churn_rate_by_country", churn_sql.CHURN_RATE_BY_COUNTRY_SQL),
     ("category_sales", churn_sql.CATEGORY_SALES_SQL),
+    ("churn_rate_by_signup_cohort", churn_sql.CHURN_RATE_BY_SIGNUP_COHORT_SQL),
+    ("point_in_time_features", churn_sql.POINT_IN_TIME_FEATURES_SQL),
+    ("cross_sell_offers", churn_sql.CROSS_SELL_OFFERS_SQL),
     ("transform_features", csql.TRANSFORM_FEATURES_SQL),
     ("validate_features", csql.VALIDATE_FEATURES_SQL),
     ("churn_feature_job", csql.CHURN_FEATURE_JOB_SQL),
@@ -66,7 +69,8 @@ def test_job_matches_sql(spark, small, name, sql):
 
 @pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] in (
     "customer_features", "churn_report_join_first", "churn_report_preaggregated",
-    "transform_features", "data_quality_report", "column_mode", "dedup_by_key",
+    "transform_features", "churn_rate_by_signup_cohort", "point_in_time_features",
+    "cross_sell_offers", "data_quality_report", "column_mode", "dedup_by_key",
     "foreign_key_orphans", "describe_numeric", "load_typed_tables_with_rejects",
     "validate_scoring_rows", "prediction_log")], ids=lambda x: x if isinstance(x, str) and "\n" not in x else "")
 def test_job_matches_sql_on_odd_rows(spark, odd, name, sql):

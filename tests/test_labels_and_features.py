@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import columns, encoding, prepare
 from churnwise.plans import churn, features
 from churnwise.schemas import CUSTOMERS, ORDERS
+from churnwise.sources import versions
 
 AS_OF = dt.date(2024, 8, 23)
 T = dt.datetime
@@ -175,8 +176,18 @@ def test_failed_gate_keeps_published_table(spark):
     out = f"{base}/published"
     schema = "customer_id bigint, churned int"
     good = spark.createDataFrame([(1, 0), (2, 1)], schema)
-    assert features.publish_validated(good, out, f"{base}/s1").count() == 2
+    assert features.publish_validated(good, out).count() == 2
     bad = spark.createDataFrame([(3, 1), (3, 0), (4, 1)], schema)
     with pytest.raises(ValidationError, match="duplicate"):
-        features.publish_validated(bad, out, f"{base}/s2")
-    assert sorted(r.customer_id for r in spark.read.parquet(out).collect()) == [1, 2]
+        features.publish_validated(bad, out)
+    current = versions.current_version(spark, out)
+    assert sorted(r.customer_id for r in spark.read.parquet(current).collect()) == [1, 2]
+
+
+def test_earlier_version_stays_readable(spark):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="churnwise-publish-") + "/table"
+    first = versions.publish(spark.range(3), out)
+    versions.publish(spark.range(5), out)
+    assert first.count() == 3
+    assert spark.read.parquet(versions.current_version(spark, out)).count() == 5

@@ -22,14 +22,27 @@ def test_first_per_key_nulls_first(spark):
     assert got == {1: (None, "z"), 2: (3, None)}
 
 
-@pytest.mark.parametrize("max_distinct", [0, 10 ** 6])
-def test_exact_quantiles_both_paths(spark, max_distinct):
-    values = [1.0, 2.0, 3.0, 4.0] * 3 + [10.0, None]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    qs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = quantiles.exact_quantile_values(df, "v", qs, max_distinct=max_distinct)
-    expected = np.quantile([v for v in values if v is not None], qs)
-    assert got == pytest.approx(list(expected))
+@pytest.mark.parametrize("values", [
+    [1.0, 2.0, 3.0, 4.0] * 3 + [10.0, None, float("nan")],
+    [float(i * 7919 % 5003) for i in range(5003)],
+    [5.0] * 2000 + [-1.5, 0.25, 9.0],
+    [4.0],
+], ids=["few", "many", "one value repeated", "single row"])
+def test_exact_quantiles(spark, values):
+    df = spark.createDataFrame([(v, 1) for v in values], "v double, w int").repartition(5)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = quantiles.exact_quantile_table(df.withColumn("none", F.lit(None).cast("double")), ["v", "none", "w"], qs)
+    expected = np.quantile([v for v in values if v is not None and v == v], qs)
+    assert got["v"] == pytest.approx(list(expected))
+    assert got["none"] is None and got["w"] == [1.0] * len(qs)
+
+
+def test_first_rows_with_nulls_and_ties(spark):
+    df = spark.createDataFrame([(None, 1), (3, 2), (3, 1), (1, 9), (7, 0)], "a int, b int").repartition(3)
+    first = [tuple(r) for r in sampling.limit_rows(df, 3, ["a", "b"]).collect()]
+    assert sorted(first, key=str) == sorted([(None, 1), (1, 9), (3, 1)], key=str)
+    assert sampling.limit_rows(df, 50, ["a"]).count() == 5
+    assert sampling.limit_rows(df.where("b > 100"), 3, ["a"]).count() == 0
 
 
 def test_split_is_disjoint_complete_and_stable(spark):

@@ -133,3 +133,10 @@ def test_odd_numbers_in_payloads_are_rejected_not_fatal(spark):
     parsed = with_parsed_payload(spark.createDataFrame(rows, "request_id long, payload string"))
     got = {r.request_id: (r.reason, r.country_encoded) for r in parsed.collect()}
     assert [got[i] for i in range(6)] == [("country_encoded", None)] * 4 + [(None, 7), (None, 2)]
+
+
+def test_repeated_field_counts_with_its_last_value(spark):
+    # Made-up payload: one client sent the field twice.
+    text = '{"total_orders": 1, "country_encoded": 2, "total_orders": 5}'
+    row = with_parsed_payload(spark.createDataFrame([(1, text)], "request_id bigint, payload string")).first()
+    assert row.reason is None and row.total_orders == 5

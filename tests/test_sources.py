@@ -7,6 +7,7 @@ import pytest
 
 from churnwise.schemas import CUSTOMERS, PRODUCTS
 from churnwise.sources import csv_io, feature_column, jdbc, typed_tables
+from churnwise.sources import versions
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
@@ -47,7 +48,7 @@ def test_typed_load_fails_on_bad_date_and_repeated_key(spark):
         [(1, "a", "b", None, "", "X", True)], CUSTOMERS))
     report = {r.table_name: r.rows_loaded for r in typed_tables.load_typed_tables(spark, good, out).collect()}
     assert report == {"customers": 1, "products": 1, "customer_orders": 0, "order_items": 0}
-    loaded = spark.read.parquet(f"{out}/customers").first()
+    loaded = spark.read.parquet(f"{versions.current_version(spark, out)}/customers").first()
     assert loaded.signup_date is None
     dup = dict(good, products=spark.createDataFrame([(1, "p", "c", None, True)] * 2, PRODUCTS))
     with pytest.raises(typed_tables.LoadError, match="repeat"):

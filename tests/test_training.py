@@ -39,8 +39,9 @@ def test_every_model_beats_majority(run):
 
 
 def test_scaler_uses_training_rows_only(run):
-    stats = {c: (m, s) for c, m, s in training.scaler_statistics(run["train"], run["features"])}
+    stats = {c: (m, s) for c, m, s in training.scaler_statistics(run["fitted"]["LogisticRegression"])}
     row = run["train"].agg(F.avg("signup_year").alias("m"), F.stddev_pop("signup_year").alias("s")).first()
+    assert list(stats) == run["features"]
     assert stats["signup_year"] == pytest.approx((row.m, row.s))
 
 
