@@ -41,8 +41,11 @@ INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "d
                "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
+# A tag whose quoted values hold no angle bracket matches at once; the last part finds all other tags' beginnings.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|math)\b.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]{0,2000}"|'[^']{0,2000}')*+)>|<[!?/][^>]*>""", re.S | re.I | re.X)
+    |<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+"[^"<>]*+"|=\s*+'[^'<>]*+'|=(?!\s*+["']))*+)>|<[!?/][^>]*>
+    |<([a-zA-Z][^\s/<>]*+)""", re.S | re.I | re.X)
+UNQUOTED = re.compile(r"""(?:[^<>=]++|=(?!\s*+["']))*+(?:=\s*+(["']))?""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -55,6 +58,29 @@ def _kind(tag: str, attributes: str) -> str:
     return tag
 
 
+def _tag_end(page: str, at: int, futile: set[int]) -> int:
+    """Where the tag ends whose attributes start at ``at``, or -1 if another tag begins first.
+
+    Quoted values may have any length and hold brackets; a quote that is never closed counts
+    as a plain character. ``futile`` keeps the values that led to no end, so that a page full
+    of unfinished tags is still read in linear time.
+    """
+    tried = []
+    while True:
+        part = UNQUOTED.match(page, at)
+        at = part.end()
+        if not part[1]:
+            if page.startswith(">", at):
+                return at
+            break
+        if at in futile:
+            break
+        tried.append(at)
+        at = max(at, page.find(part[1], at) + 1)
+    futile.update(tried)
+    return -1
+
+
 def segments(page: str) -> list[tuple[str, str, bool, bool]]:
     """The page as (text, kind of element, in marked content, starts a new block).
 
@@ -62,6 +88,7 @@ def segments(page: str) -> list[tuple[str, str, bool, bool]]:
     Unclosed elements end with the element around them.
     """
     out, stack, at, fresh = [], [], 0, True
+    search, futile = 0, set()
 
     def add(text: str) -> None:
         nonlocal fresh
@@ -72,10 +99,15 @@ def segments(page: str) -> list[tuple[str, str, bool, bool]]:
             out.append((text, kind, any(t in CONTENT_TAGS for t, _ in stack), fresh))
             fresh = False
 
-    for m in MARKUP.finditer(page):
+    while m := MARKUP.search(page, search):
+        search, closing, tag, attributes = m.end(), m[2], (m[3] or m[5] or "").lower(), m[4]
+        if m[5]:
+            end = _tag_end(page, search, futile)
+            if end < 0:
+                continue  # no tag: its characters are text
+            attributes, search = page[search:end], end + 1
         add(page[at:m.start()])
-        at = m.end()
-        closing, tag = m[2], (m[3] or "").lower()
+        at = search
         fresh |= bool(m[1]) or (bool(tag) and tag not in INLINE_TAGS)
         if not tag or tag in VOID_TAGS:
             continue
@@ -86,11 +118,11 @@ def segments(page: str) -> list[tuple[str, str, bool, bool]]:
                     break
                 if stack[i][0] not in INLINE_TAGS and stack[i][0] != "p" and tag in INLINE_TAGS | {"p"}:
                     break  # a stray end tag closes nothing around its block
-        elif not m[4].endswith("/"):
+        elif not attributes.endswith("/"):
             if tag not in INLINE_TAGS:
                 while stack and (stack[-1][0] == "p" or stack[-1][0] in INLINE_TAGS):
                     stack.pop()  # a new block ends an open paragraph
-            stack.append((tag, _kind(tag, m[4])))
+            stack.append((tag, _kind(tag, attributes)))
     add(page[at:])
     return out
 

@@ -165,6 +165,17 @@ def test_main_text_leaves_out_page_furniture(spark):
         1: "News & more The word is out. Second part ends.", 2: "", 3: "", 4: "a < b"}
 
 
+def test_main_text_reads_tags_of_any_length():
+    # Made-up pages.
+    image = "data:image/png;base64," + "iVBORw0KGgo" * 10_000
+    page = f"""<body><div data-state="{image} a > b"><p>First words.</p><img src="{image}"><p>Last words.</p></div></body>"""
+    assert main_text.extract(page, {}) == "First words. Last words."
+    assert [kind for _, kind, _, _ in main_text.segments(f'<nav><div title="{image}">a</div>b</nav>')] == ["nav", "nav"]
+    assert main_text.extract('<p class="a"">One</p><p title="b>Two</p>', {}) == "One Two"
+    unfinished = '<a ="' + '<a " ="' * 100_000
+    assert main_text.extract(unfinished, {}).startswith("<a")
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labelled = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
