@@ -28,14 +28,19 @@ TAG_COST = -0.05
 PRIOR_WORDS = 200.0
 
 # Elements and names in class, id or role that mark page furniture.
-FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "iframe", "figure"}
+FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "iframe"}
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies", "consent",
     "notice", "popup", "modal", "newsletter", "subscribe", "signup", "nav", "navigation", "navbar", "menu", "breadcrumb",
     "breadcrumbs", "header", "masthead", "footer", "sidebar", "aside", "related", "recommended", "share", "social",
     "comment", "comments", "reply", "replies", "disqus", "login", "search", "widget", "complementary", "contentinfo",
 }
+# Words that may stand beside those in one name ("top-nav", "cookie_bar"); any other word means something else ("has-sidebar").
+NEUTRAL_NAMES = set("""site page main primary secondary global top bottom left right sticky fixed mobile desktop inner outer box
+    block container wrapper wrap slot unit bar panel area section region list item items link links button buttons form text
+    message icons posts articles stories media x""".split())
 CONTENT_TAGS = {"article", "main"}
+NEVER_FURNITURE = CONTENT_TAGS | {"html", "body"}
 SILENT_TAGS = ("script", "style", "noscript", "template", "title", "textarea", "svg", "math", "head")
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
                "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -46,15 +51,17 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title
     |<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+"[^"<>]*+"|=\s*+'[^'<>]*+'|=(?!\s*+["']))*+)>|<[!?/][^>]*>
     |<([a-zA-Z][^\s/<>]*+)""", re.S | re.I | re.X)
 UNQUOTED = re.compile(r"""(?:[^<>=]++|=(?!\s*+["']))*+(?:=\s*+(["']))?""")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w:-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def _kind(tag: str, attributes: str) -> str:
-    """``-name`` for an element that its names mark as furniture, else its tag."""
-    for found in NAMES.findall(attributes) if "=" in attributes else ():
-        for name in re.split(r"[^a-z]+", "".join(found).lower()):
-            if name in FURNITURE_NAMES:
-                return "-" + name
+    """``-name`` for an element that one of its names, taken as a whole, marks as furniture, else its tag."""
+    for found in NAMES.findall(attributes) if "=" in attributes and tag not in NEVER_FURNITURE else ():
+        for name in "".join(found).lower().split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            marks = [w for w in words if w in FURNITURE_NAMES]
+            if marks and all(w in FURNITURE_NAMES or w in NEUTRAL_NAMES for w in words):
+                return "-" + marks[0]
     return tag
 
 

@@ -176,6 +176,18 @@ def test_main_text_reads_tags_of_any_length():
     assert main_text.extract(unfinished, {}).startswith("<a")
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><p>Some text.</p></body>', "Some text."),
+    ('<body class="sidebar"><main id="search"><p>Some text.</p></main></body>', "Some text."),
+    ('<article class="post comments-open"><p>Some text.</p></article>', "Some text."),
+    ('<div class="no-sidebar" data-role="menu"><p>Some text.</p></div>', "Some text."),
+    ('<p>Some text.</p><figure><pre>x = 1</pre><figcaption>A caption.</figcaption></figure>', "Some text. x = 1 A caption."),
+    ('<p>Some text.</p><div class="wide top-nav">Home</div><div id="ad-300x250">Buy</div>', "Some text."),
+])
+def test_main_text_takes_names_as_a_whole(page, text):
+    assert main_text.extract(page, {}) == text  # made-up pages
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labelled = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
