@@ -17,6 +17,8 @@ from churnwise.llm.quality import judge_quality
 from churnwise.llm.repeated_passages import remove_repeated_passages
 from churnwise.llm.storage import broadcast_below, written
 
+NEAR_PERCENT = 80  # documents with this share of their word shingles in common, or more, are near copies
+
 
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id has a verdict of ``kept``."""
@@ -37,7 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of nearly equal texts; texts without words stay."""
-    return _only_kept(docs, near_copies(docs))
+    return _only_kept(docs, near_copies(docs, link_percent=NEAR_PERCENT))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,3 +10,10 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, small):
         docs = kept
     packed = corpus_pipeline.run(spark, small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_near_copies_link_from_four_fifths_on(spark, small):
+    words = [f"w{i}" for i in range(104)]
+    other = words[:94] + [f"v{i}" for i in range(10)]  # 90 of 110 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, small).collect()] == [1]
