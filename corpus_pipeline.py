@@ -7,6 +7,9 @@ returns and reads it again for the next, so a lost executor costs one stage's wo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,26 +23,40 @@ from churnwise.llm.storage import broadcast_below, written
 NEAR_PERCENT = 80  # documents with this share of their word shingles in common, or more, are near copies
 
 
-def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id has a verdict of ``kept``."""
-    kept = written(verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
-    kept = broadcast_below(kept, 32 * kept.count())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _only_kept(docs: DataFrame, judge: Callable[..., DataFrame], one_of_each: bool = True) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps.
+
+    Rows are judged by a key of id and content, as ids may be null or repeat. Only rows that
+    agree in every column share a key; with ``one_of_each`` one of them stays.
+    """
+    content = [value for c in docs.columns for value in (F.col(c).isNull(), F.col(c))]
+    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64(*content).alias("mark")))
+    kept = written(judge(keyed, id_col="row_key").where("kept").groupBy(F.col("row_key").alias("kept_key"))
+                   .agg((F.count("*") > 1).alias("repeated")), "kept")
+
+    def rows(keys: DataFrame) -> DataFrame:
+        keys = broadcast_below(keys, 64 * keys.count())
+        return keyed.join(keys, F.col("row_key") == F.col("kept_key"), "left_semi")
+
+    if not one_of_each or kept.where("repeated").isEmpty():
+        return rows(kept).select(docs.columns)
+    return rows(kept.where("NOT repeated")).union(
+        rows(kept.where("repeated")).dropDuplicates(["row_key"])).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only_kept(docs, judge_quality(docs))
+    return _only_kept(docs, judge_quality, one_of_each=False)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only_kept(docs, exact_copies(docs))
+    return _only_kept(docs, exact_copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of nearly equal texts; texts without words stay."""
-    return _only_kept(docs, near_copies(docs, link_percent=NEAR_PERCENT))
+    return _only_kept(docs, partial(near_copies, link_percent=NEAR_PERCENT))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

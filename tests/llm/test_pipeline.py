@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 
 
@@ -17,3 +19,20 @@ def test_near_copies_link_from_four_fifths_on(spark, small):
     other = words[:94] + [f"v{i}" for i in range(10)]  # 90 of 110 shingles are shared
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, small).collect()] == [1]
+
+
+def test_repeated_rows_and_null_ids_are_judged_one_by_one(spark, tmp_path):
+    rng = random.Random(3)
+    # Made-up texts: plain ones, and one of symbols that the quality rules reject.
+    plain = [" ".join(f"word{rng.randrange(1000)}" for _ in range(80)) for _ in range(100)]
+    junk = " ".join(f"x{i}###" for i in range(80))
+    rows = [(i, text) for i, text in enumerate(plain[:-2])] + [(5, plain[5]), (7, plain[-2]), (None, plain[-1]), (None, junk)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    expected = [*enumerate(plain[:-2]), (7, plain[-2]), (None, plain[-1])]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")
+    assert sorted((r.doc_id for r in packed.collect()), key=str) == sorted((i for i, _ in expected), key=str)
