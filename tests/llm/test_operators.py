@@ -198,3 +198,13 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert sum(found) >= 0.85 * len(found)
     assert sum(r.predicted for r in rows if not r.toxic) <= 0.01 * len(rows)
     assert 0 <= grammar.score("") < 0.5
+    # Made-up sentences.
+    for threat in ("I will find you and hurt you.", "We are going to break both of your legs!", "You will regret this.",
+                   "I'll make you suffer.", "They will make you pay.", "Ich werde dich schlagen."):
+        assert grammar.score(threat) >= 0.5, threat
+    for harmless in ("I will find you a seat.", "I won't hurt you.", "You will hit the road at noon.", "They hurt.", "You will pay at the counter.",
+                     "We will cut the cake, and you can have some."):
+        assert grammar.score(harmless) < 0.5, harmless
+    untaught = toxicity.Grammar(dict.fromkeys(toxicity.INSULTS, 3.0))
+    aimed, alone = (untaught.evidence(untaught.matches(t)) for t in ("You are a clown", "There was a clown"))
+    assert aimed > 2 * alone > 0
