@@ -177,8 +177,8 @@ def fit_grammar(labelled: DataFrame, text_col: str = "text", label_col: str = "t
                 sample_rows: int = SAMPLE_ROWS, sample_words: int = SAMPLE_WORDS) -> Grammar:
     """Learn the lexicon, the weights of clause patterns, and the score's slope and shift.
 
-    Uses at most ``sample_rows`` labelled rows, those with the smallest hashes, and of them as
-    many as hold ``sample_words`` words. One half gives a lexicon to the other half's scores
+    Uses at most ``sample_rows`` labelled rows, those with the smallest hashes, and of them
+    each that still fits into ``sample_words`` words in all. One half gives a lexicon to the other half's scores
     and the reverse, so that the rest isn't fitted to words that the lexicon was made from.
     """
     rows = hashed_sample(labelled.where(F.col(label_col).isin(0, 1)).select(
@@ -186,9 +186,10 @@ def fit_grammar(labelled: DataFrame, text_col: str = "text", label_col: str = "t
         sample_rows, "text", "label")
     texts, labels, size = [], [], 0
     for row in rows.toLocalIterator():
-        size += len(row["text"]) // 6
-        if size > sample_words:
-            break
+        words = len(row["text"]) // 6
+        if size + words > sample_words:
+            continue  # a shorter text may still fit
+        size += words
         texts.append(row["text"])
         labels.append(row["label"])
     if not 0 < sum(labels) < len(labels):

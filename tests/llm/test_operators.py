@@ -208,3 +208,10 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     untaught = toxicity.Grammar(dict.fromkeys(toxicity.INSULTS, 3.0))
     aimed, alone = (untaught.evidence(untaught.matches(t)) for t in ("You are a clown", "There was a clown"))
     assert aimed > 2 * alone > 0
+
+
+def test_toxicity_passes_over_texts_beyond_the_word_budget(spark):
+    rows = [(f"zorgle number{i}" if i % 2 else f"kind number{i}", i % 2) for i in range(40)]  # made-up words
+    rows += [(f"long{i} " * 1500, 0) for i in range(30)]
+    grammar = toxicity.fit_grammar(spark.createDataFrame(rows, "text string, toxic int"), sample_words=1000)
+    assert grammar.insult("zorgle") > 0
