@@ -12,11 +12,15 @@ from churnwise.llm.near_copies import near_copies
 from churnwise.llm.ngram_scores import score_documents
 from churnwise.llm.packing import pack_sequences
 from churnwise.llm.quality import judge_quality
+from churnwise.llm.quality_ranking import learn_quality, score_quality
+from churnwise.llm.ranked_search import rank_documents
 from churnwise.llm.repeated_passages import remove_repeated_passages
 from churnwise.llm.shards import assign_shards
 from churnwise.llm.toxicity import fit_grammar, score_toxicity
+from churnwise.llm.whitening import whiten
 
 HELD_OUT_FOLDS = 5
+QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,9 +38,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept apart from fitting, one in five by its id's checksum."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_FOLDS == 0
+def held_out(doc_id: Column, folds: int = HELD_OUT_FOLDS, fold: int = 0) -> Column:
+    """Whether a document is kept apart from fitting, one in ``folds`` by its id's checksum."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +89,21 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by nearly equal word shingles."""
     return near_copies(documents(spark, folder))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold most of each benchmark item's terms."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place on the four leading components, in units of their deviation."""
+    placed = whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return placed.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from pairs of labelled documents that aren't held out."""
+    docs, apart = documents(spark, folder), held_out(F.col("doc_id"), QUALITY_FOLDS, QUALITY_HELD_OUT)
+    ranking = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~apart))
+    return score_quality(docs, ranking).select("doc_id", apart.alias("held_out"), "score", "predicted")
