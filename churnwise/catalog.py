@@ -13,16 +13,18 @@ import datetime as dt
 import json as _json
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import (aggregates, columns, dedup, drift, encoding, joins, prepare,
                                  quality, quantiles, sampling)
 from churnwise.operators.synthetic import backfill_missing_columns as _backfill
-from churnwise.plans import churn, monitoring, offers, scoring, training
+from churnwise.plans import (backtest, calibration, churn, drivers, monitoring, offers, scoring,
+                             training)
 from churnwise.plans import features as feats
 from churnwise.schemas import CUSTOMER_FEATURES
-from churnwise.sources import csv_io, feature_column, typed_tables, versions
+from churnwise.sources import csv_io, feature_column, model_registry, typed_tables, versions
 from churnwise.streaming import scoring_stream
 from churnwise.session import fresh_path, published_path, stored
 from churnwise.sources.tables import drop_copies, read_table, read_tables
@@ -484,6 +486,70 @@ def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
                                        "is_best boolean")
 
 
+def churn_backtest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What a model trained on earlier snapshots foresaw for the latest one, per risk tier."""
+    return backtest.churn_backtest(point_in_time_features(spark, folder, as_of))
+
+
+def calibrated_churn_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probabilities of the test customers before and after calibration.
+
+    The calibration is learned from training customers and saved beside the model.
+    """
+    run = training_run(spark, folder)
+    best, train = run["best"], run["train"]
+    path = f"{run['model_path']}/calibration"
+    if not feature_column.path_exists(spark, path):
+        candidate = training.unfitted(best, run["params"][best], run["features"], train.count())
+        calibration.fit_calibration(calibration.out_of_fold(candidate, train)).write().overwrite().save(path)
+    return calibration.calibrated(run["fitted"][best], IsotonicRegressionModel.load(path), run["test"])
+
+
+def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the best model's holdout accuracy owes to each feature."""
+    run = training_run(spark, folder)
+    return drivers.churn_drivers(run["fitted"][run["best"]], run["test"])
+
+
+def _train_version(spark: SparkSession, folder: str, registry: str, day: dt.date) -> int:
+    """Train on what was known before ``day``, register the winner and put it into production."""
+    customers, orders = _t(spark, folder, "customers"), _t(spark, folder, "customer_orders")
+    known = churn.customer_features(customers, orders.where(F.col("order_date") < F.lit(day).cast("timestamp_ntz")), day)
+    known = known.where(F.col("signup_date").isNull() | (F.col("signup_date") < F.lit(day)))
+    base = fresh_path(spark, "baseline")
+    baseline, _ = feats.write_clean_features(spark, known, base)
+    run = _train_and_save(spark, base)
+    version = model_registry.register(spark, registry, day, run["best"], run["params"][run["best"]],
+                                      float(run["accuracy"][run["best"]]), baseline.count(), run["model_path"], base)
+    model_registry.promote(spark, registry, version)
+    return version
+
+
+def retrain_on_drift(spark: SparkSession, folder: str, trained_as_of=dt.date(2024, 6, 1), as_of=DEFAULT_AS_OF,
+                     threshold: float = drift.DRIFT_THRESHOLD, registry: str | None = None) -> DataFrame:
+    """The registered models after one round of monitoring, with the live requests' drift from each.
+
+    The model trained as of ``trained_as_of`` is in production. If the live requests have
+    drifted from its baseline, another is trained as of ``as_of`` and takes its place.
+    """
+    registry = registry or fresh_path(spark, "model_registry")
+    live = spark.read.parquet(_live_log_path(spark, folder))
+    psi: dict[int, float] = {}
+
+    def train(day: dt.date) -> float:
+        version = _train_version(spark, folder, registry, day)
+        models = model_registry.registered_models(spark, registry)
+        baseline = feats.read_clean_features(spark, models.where(F.col("version") == version).first()["baseline_path"])
+        psi[version] = drift.population_stability_index(baseline, live, "total_orders").first()["psi"]
+        return psi[version]
+
+    if train(trained_as_of) > threshold:
+        train(as_of)
+    drifted = spark.createDataFrame(list(psi.items()), "version int, psi double")
+    return model_registry.registered_models(spark, registry).join(F.broadcast(drifted), "version").select(
+        "version", "trained_as_of", "model_name", "accuracy", "baseline_customers", "psi", "in_production")
+
+
 def _test_predictions(spark: SparkSession, folder: str, model) -> DataFrame:
     run = training_run(spark, folder)
     return training.predictions(model, run["test"]).select("customer_id", "prediction", "probability")

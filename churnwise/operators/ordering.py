@@ -70,3 +70,28 @@ def sequential_index(df: DataFrame, order: list, name: str = "index") -> DataFra
     return (local.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__off") + F.col("__pos")).cast("long"))
             .drop("__pid", "__pos", "__off"))
+
+
+def running_totals(df: DataFrame, keys: list[str], value: str, amounts: list[str]) -> DataFrame:
+    """Running totals of ``amounts`` within each key, in ascending order of ``value``.
+
+    Adds ``{amount}_upto``, which includes the row itself, and ``next_value``, the value that
+    follows in the same key (NULL for the last). A pair of key and value must be unique. Rows
+    are sorted by range and stored, and each range starts from the totals of those before it,
+    so a key may hold most of the rows without landing in one task.
+    """
+    checkpoint_dir(df.sparkSession)
+    part = F.spark_partition_id()
+    ranged = df.repartitionByRange(*keys, value).withColumn("__part", part).checkpoint()
+    inside = Window.partitionBy("__part", *keys).orderBy(value)
+    # One row per range and key in it: as many as there are ranges and keys together.
+    across = Window.partitionBy(*keys).orderBy("__part")
+    starts = (ranged.groupBy("__part", *keys).agg(F.min(value).alias("__first"), *[F.sum(a).alias(a) for a in amounts])
+              .select("__part", *keys, F.lead("__first").over(across).alias("__following"),
+                      *[(F.sum(a).over(across) - F.col(a)).alias(f"__{a}_before") for a in amounts]))
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumns({f"{a}_upto": F.sum(a).over(upto) for a in amounts} | {"next_value": F.lead(value).over(inside)})
+            .join(starts, ["__part", *keys])
+            .withColumns({f"{a}_upto": F.col(f"{a}_upto") + F.col(f"__{a}_before") for a in amounts}
+                         | {"next_value": F.coalesce("next_value", "__following")})
+            .drop("__part", "__following", *[f"__{a}_before" for a in amounts]))

@@ -14,8 +14,7 @@ import re
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.metrics import recall_report
 from churnwise.operators.prepare import fit_standard_scaler
 from churnwise.operators.sampling import FOLDS, stratified_folds, train_test_split
+from churnwise.plans.full_tree import FullTreeClassifier
 
 SEED = 42
 LABEL = "churned"
@@ -39,10 +39,9 @@ MODEL_NAMES = ["LogisticRegression", "DecisionTree", "RandomForest"]
 FOREST_TREES = [50, 100]
 FOREST_DEPTHS = [5, 10]
 LOGISTIC_MAX_ITER = 1000
-# Deepest tree MLlib grows; in practice leaves become pure much earlier.
-UNLIMITED_DEPTH = 30
-MAX_BINS = 128
+FOREST_BINS = 128
 FOREST_DEPTH = 5
+ROWS_PER_PARTITION = 20_000  # iterative fits gain nothing from smaller partitions
 
 
 def _sql_double(x: float) -> str:
@@ -102,12 +101,9 @@ def logistic_regression(n_train: int) -> LogisticRegression:
                               featuresCol="features")
 
 
-def decision_tree() -> DecisionTreeClassifier:
+def decision_tree() -> FullTreeClassifier:
     """Gini tree grown until leaves are pure or cannot split."""
-    return DecisionTreeClassifier(maxDepth=UNLIMITED_DEPTH, impurity="gini", seed=SEED,
-                                  maxBins=MAX_BINS, minInstancesPerNode=1, minInfoGain=0.0,
-                                  cacheNodeIds=True, maxMemoryInMB=512,
-                                  labelCol="label", featuresCol="features")
+    return FullTreeClassifier()._set(labelCol="label", featuresCol="features")
 
 
 def random_forest(num_trees: int = 100, max_depth: int = FOREST_DEPTH) -> RandomForestClassifier:
@@ -117,7 +113,7 @@ def random_forest(num_trees: int = 100, max_depth: int = FOREST_DEPTH) -> Random
     """
     return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity="gini",
                                   featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED,
-                                  maxBins=MAX_BINS, cacheNodeIds=True, maxMemoryInMB=512,
+                                  maxBins=FOREST_BINS, cacheNodeIds=True, maxMemoryInMB=512,
                                   labelCol="label", featuresCol="features")
 
 
@@ -148,18 +144,29 @@ def majority_rate(df: DataFrame, label: str = "label") -> float | None:
     return None if not row["n"] else row["m"] / row["n"]
 
 
-def grid_search_forest(train: DataFrame, features: list[str], parallelism: int = 4):
+def spread(df: DataFrame, rows: int, key: str = KEY) -> DataFrame:
+    """``df`` in as many partitions as its ``rows`` deserve, for fits that scan it many times.
+
+    Rows are sorted, as a forest draws its samples in their order.
+    """
+    return df.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)), key).sortWithinPartitions(key)
+
+
+def grid_search_forest(train: DataFrame, features: list[str], parallelism: int = 4, key: str = KEY):
     """Three-fold, class-balanced cross-validation over the forest grid.
 
     Returns (grid rows, refitted best pipeline). Ties go to the earlier grid
-    point; the best point is refitted on all training rows.
+    point; the best point is refitted on all training rows. Trees only use the
+    order of values, so the features go in unscaled and are assembled once for
+    all fits.
     """
     rf = random_forest()
     grid = (ParamGridBuilder().addGrid(rf.numTrees, FOREST_TREES)
             .addGrid(rf.maxDepth, FOREST_DEPTHS).build())
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
-    folded = stratified_folds(train, "label").repartition(parts, KEY)
-    cv = CrossValidator(estimator=scaled_pipeline(features, rf), estimatorParamMaps=grid,
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
+    folded = stratified_folds(assembler.transform(train).select(key, "features", "label"), "label", key)
+    folded = spread(folded, train.count(), key)
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(
                             metricName="accuracy", labelCol="label", predictionCol="prediction"),
                         numFolds=FOLDS, foldCol="fold", parallelism=parallelism, seed=SEED)
@@ -170,7 +177,7 @@ def grid_search_forest(train: DataFrame, features: list[str], parallelism: int =
     for i, pmap in enumerate(grid):
         rows.append({"num_trees": int(pmap[rf.numTrees]), "max_depth": int(pmap[rf.maxDepth]),
                      "mean_accuracy": float(metrics[i]), "is_best": i == best})
-    return rows, cv_model.bestModel
+    return rows, PipelineModel(stages=[assembler, cv_model.bestModel])
 
 
 def train_candidates(clean: DataFrame, parallelism: int = 4) -> dict:
@@ -182,20 +189,16 @@ def train_candidates(clean: DataFrame, parallelism: int = 4) -> dict:
     """
     data = with_label(clean)
     train, test = train_test_split(data)
-    # Iterative fits scan the training rows many times: spread them over every
-    # core (a small baseline file may arrive as one partition) and keep them cached.
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
-    train = train.repartition(parts, KEY).cache()
+    n_train = train.count()
+    train = spread(train, n_train).cache()
     try:
         features = feature_list(clean)
-        n_train = train.count()
         fitted, params = {}, {}
         fitted["LogisticRegression"] = scaled_pipeline(features, logistic_regression(n_train)).fit(train)
         params["LogisticRegression"] = {"penalty": "l2", "maxIter": str(LOGISTIC_MAX_ITER),
                                         "regParam": repr(1.0 / max(n_train, 1))}
         fitted["DecisionTree"] = scaled_pipeline(features, decision_tree()).fit(train)
-        params["DecisionTree"] = {"impurity": "gini", "maxDepth": str(UNLIMITED_DEPTH),
-                                  "seed": str(SEED)}
+        params["DecisionTree"] = {"impurity": "gini", "maxDepth": "unlimited"}
         grid_rows, best_forest = grid_search_forest(train, features, parallelism)
         fitted["RandomForest"] = best_forest
         best_point = next(r for r in grid_rows if r["is_best"])
@@ -212,6 +215,15 @@ def train_candidates(clean: DataFrame, parallelism: int = 4) -> dict:
             "majority_rate": majority_rate(test)}
 
 
+def unfitted(name: str, params: dict[str, str], features: list[str], rows: int) -> Pipeline:
+    """A candidate as it was trained, ready to be fitted on other ``rows`` rows."""
+    if name == "LogisticRegression":
+        return scaled_pipeline(features, logistic_regression(rows))
+    if name == "DecisionTree":
+        return scaled_pipeline(features, decision_tree())
+    return scaled_pipeline(features, random_forest(int(params["numTrees"]), int(params["maxDepth"])))
+
+
 def choose_best(accuracy: dict[str, float], order: list[str] = MODEL_NAMES) -> str:
     """Highest accuracy, the earlier-listed winning ties; fails if none exceeds 0."""
     best, best_acc = None, 0.0
