@@ -17,8 +17,8 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import (aggregates, columns, dedup, drift, encoding, joins, prepare,
-                                 quality, quantiles, sampling)
+from churnwise.operators import (aggregates, columns, daily_sketches, dedup, drift, encoding, joins,
+                                 prepare, quality, quantiles, sampling)
 from churnwise.operators.synthetic import backfill_missing_columns as _backfill
 from churnwise.plans import (backtest, calibration, churn, drivers, monitoring, offers, scoring,
                              training)
@@ -677,6 +677,14 @@ def stream_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("column_name", "psi", "bins_used", "drift")
 
 
+def drift_between_months(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Drift of the live order counts between any two months, from stored daily summaries."""
+    log = scoring.prediction_log(_t(spark, folder, "score_requests"))
+    output = output or fresh_path(spark, "daily_summaries")
+    daily_sketches.summarize_days(log, "received_at", "total_orders").write.parquet(output)
+    return daily_sketches.drift_between_months(spark.read.parquet(output))
+
+
 def weekly_monitoring_report(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Requests, rejections, predicted churners and drift per week."""
     return monitoring.weekly_monitoring_report(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.ordering import sequential_index
+from churnwise.sources import versions
+from churnwise.sources.feature_column import path_exists
 
 MISSING_CODE = -1
 
@@ -24,6 +26,23 @@ def category_dictionary(df: DataFrame, column: str, value_name: str | None = Non
             .select(value_name, F.col(code_name).cast("int").alias(code_name)))
 
 
+def extend_dictionary(df: DataFrame, column: str, store: str, training: int) -> DataFrame:
+    """Add the values of ``column`` that the dictionary in ``store`` lacks, and return it whole.
+
+    Values keep their codes for good, even when ``df`` no longer has them. New ones get the
+    next codes in code-point order and ``added_in``, the number of this training. Each
+    training stores a version of its own; earlier ones stay readable.
+    """
+    spark = df.sparkSession
+    schema = f"{column} string, code int, added_in int"
+    known = (versions.current(spark, store) if path_exists(spark, f"{store.rstrip('/')}/current")
+             else spark.createDataFrame([], schema))
+    seen = df.select(column).where(F.col(column).isNotNull()).distinct()
+    new = sequential_index(seen.join(known, column, "left_anti"), [column], "code")
+    new = new.select(column, (F.col("code") + known.count()).cast("int").alias("code"), F.lit(training).alias("added_in"))
+    return versions.publish(known.unionByName(new), store)
+
+
 def encode_with_dictionary(df: DataFrame, column: str, dictionary: DataFrame,
                            out: str, missing_code: int | None = MISSING_CODE) -> DataFrame:
     """Add ``out`` = the dictionary code of ``column``; unknown or NULL gives ``missing_code``.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.dates import (CHURN_WINDOW_DAYS, calendar_days, churn_flag, elapsed_days,
@@ -90,8 +90,12 @@ def customer_features(customers: DataFrame, orders: DataFrame, as_of) -> DataFra
     or the last one is before the 90-day cutoff. The signup text becomes a
     date, NULL when it is not a valid ``yyyy-MM-dd`` day.
     """
-    joined = _with_completed_stats(
-        _customers(customers, ["country", "signup_date", "marketing_opt_in"]), orders)
+    return features_from_stats(customers, order_stats(clean_orders(orders, completed_only=True)), as_of)
+
+
+def features_from_stats(customers: DataFrame, stats: DataFrame, as_of, *more: Column) -> DataFrame:
+    """The feature rows from order statistics per customer, with ``more`` columns of those."""
+    joined = _customers(customers, ["country", "signup_date", "marketing_opt_in"]).join(stats, "customer_id", "left")
     last = F.col("last_order_date")
     return joined.select(
         "customer_id", "country",
@@ -100,7 +104,7 @@ def customer_features(customers: DataFrame, orders: DataFrame, as_of) -> DataFra
         F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
         F.coalesce("avg_order_value", F.lit(0.0)).cast("double").alias("avg_order_value"),
         calendar_days(last, as_of).alias("days_since_last_order"),
-        churn_flag(last, as_of, missing_is_churned=True).alias("churned"))
+        churn_flag(last, as_of, missing_is_churned=True).alias("churned"), *more)
 
 
 def training_extract(customers: DataFrame, orders: DataFrame, as_of,
