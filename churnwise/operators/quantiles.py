@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.numeric import nan_to_null
@@ -10,44 +10,83 @@ from churnwise.session import checkpoint_dir
 
 # Default relative rank error of approximate quantiles (1 / accuracy).
 APPROX_ACCURACY = 10_000
+BRACKET_STEPS = 500  # a wanted rank is searched among about 3 / 500 of the values
 
 
-def values_at_ranks(values: DataFrame, ranks_of) -> tuple[dict[int, int], dict[tuple[int, int], object]]:
-    """Exact values at chosen ranks of several columns.
+def _brackets(ranks: list[int], n: int, spaced: list, margin: int) -> list[tuple]:
+    """Ranges of values, each (low, high), that hold the wanted ranks; None leaves a side open.
 
-    ``values`` has rows (``c``: column number, ``v``: a value, never NULL) and
-    ``ranks_of(n)`` gives the wanted 0-based ranks of a column with n values.
-    Returns each column's n and the value per (column, rank).
+    ``spaced`` has the approximate values at evenly spaced ranks. Ranges that touch are merged.
+    """
+    steps, found = len(spaced) - 1, []
+    for rank in sorted(set(ranks)):
+        at = rank * steps // n
+        low = spaced[at - margin] if at >= margin else None
+        high = spaced[at + 1 + margin] if at + 1 + margin <= steps else None
+        if found and (found[-1][1] is None or low is None or low <= found[-1][1]):
+            low = found.pop()[0]
+        found.append((low, high))
+    return found
+
+
+def _inside(value: Column, brackets: list[tuple], kind: str) -> Column:
+    """``value`` where it lies in a bracket, the next bracket's low end where it lies before
+    one, and NULL beyond the last."""
+    out = F
+    for low, high in brackets:
+        if low is not None:
+            out = out.when(value < F.lit(low).cast(kind), F.lit(low).cast(kind))
+        if high is None:
+            return value if out is F else out.otherwise(value)
+        out = out.when(value <= F.lit(high).cast(kind), value)
+    return out
+
+
+def values_at_ranks(values: DataFrame, ranks_of, margin: int = 1) -> tuple[dict[int, int], dict[tuple[int, int], object]]:
+    """Exact values at chosen ranks of several columns, without sorting the columns.
 
-    Rows are first counted per distinct value, so a value that fills much of
-    a column is one row. The counts are sorted by range and stored; one total
-    per column and partition tells which partitions hold the wanted ranks,
-    and only those are searched.
+    ``values`` has rows (``c``: column number, ``v``: a number, date or time, never NULL) and
+    ``ranks_of(n)`` gives the wanted 0-based ranks of a column with n values. Returns each
+    column's n and the value per (column, rank).
+
+    A first pass sketches each column's distribution, which brackets every wanted rank between
+    two values. A second pass counts each different value inside the brackets, and all values
+    before a bracket together. These few counts are sorted by range and stored; one total per
+    column and partition tells which partitions hold the wanted ranks, and only those are
+    searched. Should a sketch ever miss a rank, the search is repeated with wider brackets.
     """
     spark = values.sparkSession
     checkpoint_dir(spark)
-    counts = (values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    spacing = [i / BRACKET_STEPS for i in range(BRACKET_STEPS + 1)]
+    sketched = values.groupBy("c").agg(F.count("*").alias("n"), F.percentile_approx("v", spacing, 10 * BRACKET_STEPS).alias("v")).collect()
+    sizes = {s["c"]: s["n"] for s in sketched}
+    ranks = {c: sorted(set(ranks_of(n))) for c, n in sizes.items()}
+    if not any(ranks.values()):
+        return sizes, {}
+    kind, inside = dict(values.dtypes)["v"], F
+    for s in sketched:
+        if ranks[s["c"]]:
+            inside = inside.when(F.col("c") == s["c"], _inside(F.col("v"), _brackets(ranks[s["c"]], s["n"], s["v"], margin), kind))
+    placed = values.select("c", inside.alias("at"), (F.col("v") < inside).alias("before")).withColumnRenamed("at", "v")
+    counts = (placed.where(F.col("v").isNotNull()).groupBy("c", "v")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("before").alias("before"))
               .repartitionByRange("c", "v").withColumn("part", F.spark_partition_id()).checkpoint())
     totals = counts.groupBy("c", "part").agg(F.sum("n").alias("n")).orderBy("c", "part").collect()
-    sizes: dict[int, int] = {}
+    wanted, start = [], dict.fromkeys(sizes, 0)
     for t in totals:
-        sizes[t["c"]] = sizes.get(t["c"], 0) + t["n"]
-    wanted, before = [], dict.fromkeys(sizes, 0)
-    for t in totals:
-        c, first = t["c"], before[t["c"]]
-        wanted += [(c, t["part"], r, r - first) for r in sorted(set(ranks_of(sizes[c])))
-                   if first <= r < first + t["n"]]
-        before[c] += t["n"]
-    if not wanted:
-        return sizes, {}
+        c, first = t["c"], start[t["c"]]
+        wanted += [(c, t["part"], r, r - first) for r in ranks[c] if first <= r < first + t["n"]]
+        start[c] += t["n"]
     places = spark.createDataFrame(wanted, "c int, part int, rank long, place long")
     # At most one row per wanted rank, so both joins may broadcast it.
     searched = counts.join(F.broadcast(places.select("c", "part").distinct()), ["c", "part"], "left_semi")
     upto = searched.withColumn("upto", F.sum("n").over(
         Window.partitionBy("c", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
-    found = (upto.join(F.broadcast(places), ["c", "part"])
-             .where((F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - F.col("n")))
+    own = F.col("upto") - F.col("n") + F.col("before")
+    found = (upto.join(F.broadcast(places), ["c", "part"]).where((F.col("place") < F.col("upto")) & (F.col("place") >= own))
              .select("c", "rank", "v").collect())
+    if len(found) < sum(map(len, ranks.values())):
+        return values_at_ranks(values, ranks_of, 8 * margin)
     return sizes, {(r["c"], r["rank"]): r["v"] for r in found}
 
 

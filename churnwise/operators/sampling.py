@@ -25,8 +25,11 @@ def limit_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     distributed rank over that column alone. Rows beyond it are filtered out
     where they are, so the task that takes the first n receives about n rows
     however many partitions there are; rows equal to that value also reach it.
+    Text has no such rank, so there each partition sends its first n rows.
     """
     lead = F.col(order[0])
+    if dict(df.dtypes)[order[0]] in ("string", "binary", "boolean"):
+        return df.orderBy(*order).limit(n)
     values = df.select(F.lit(0).alias("c"), lead.alias("v")).where(F.col("v").isNotNull())
     _, found = values_at_ranks(values, lambda rows: [n - 1] if 0 < n <= rows else [])
     if found:

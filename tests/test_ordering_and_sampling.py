@@ -71,3 +71,27 @@ def test_sample_exact_size_and_repeatable(spark):
     s2 = {r.customer_id for r in sampling.sample_rows(df.repartition(5), 100, "customer_id").collect()}
     assert len(s1) == 100 and s1 == s2
     assert sampling.sample_rows(df, 10_000, "customer_id").count() == 3000
+
+
+def test_only_a_few_values_are_sorted_for_quantiles():
+    spaced = [float(i) for i in range(501)]
+    found = quantiles._brackets([0, 25_000, 25_001, 99_999], 100_000, spaced, 1)
+    assert found == [(None, 2.0), (124.0, 127.0), (498.0, None)]
+
+
+def test_ranks_that_a_sketch_misses_are_searched_again(spark, monkeypatch):
+    rows = spark.range(5000).select(F.lit(0).alias("c"), (F.col("id") * 7 % 5000).cast("double").alias("v"))
+    right, margins = quantiles._brackets, []
+
+    def misled(ranks, n, spaced, margin):
+        margins.append(margin)
+        return [(0.0, 10.0)] if margin == 1 else [(4000.0, None)] if margin == 8 else right(ranks, n, spaced, margin)
+
+    monkeypatch.setattr(quantiles, "_brackets", misled)
+    assert quantiles.values_at_ranks(rows, lambda n: [3, 2500]) == ({0: 5000}, {(0, 3): 3.0, (0, 2500): 2500.0})
+    assert margins == [1, 8, 64]
+
+
+def test_limit_by_text(spark):
+    rows = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("c", 4)], "t string, n int")
+    assert [r.n for r in sampling.limit_rows(rows, 3, ["t"]).collect()] == [2, 3, 1]
