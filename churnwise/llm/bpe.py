@@ -47,7 +47,7 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = iter(range(256, 512))
@@ -87,7 +87,7 @@ class WordEncoder:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.pieces = _compiled(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(
             r"\s", r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
-        self.letters = dict(enumerate(_byte_letters()))
+        self.letters = dict(enumerate(byte_letters()))
         n = max(self.ids.values()) + 1
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         left = np.array([self.ids[a] for a, _ in merges], np.int64)
@@ -250,19 +250,18 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_of(kind: type[WordEncoder], vocabulary: str) -> WordEncoder:
+def encoder_of(vocabulary: str) -> WordEncoder:
     """One encoder for each Python worker, so that its tasks share the words it has learnt."""
-    return kind(vocabulary)
+    return WordEncoder(vocabulary)
 
 
-def encode_batches(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, columns, schema: str,
-                   kind: type[WordEncoder] = WordEncoder) -> DataFrame:
+def encode_batches(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, columns, schema: str) -> DataFrame:
     """Run ``columns(encoder, ids, texts) -> record batch`` over slices of the documents.
 
     ``ids`` is an Arrow array and ``texts`` a list of strings; a null text is empty.
     """
     def run(batches):
-        encoder = encoder_of(kind, vocabulary)
+        encoder = encoder_of(vocabulary)
         for batch in batches:
             _, offsets = W.text_buffers(batch["text"])
             for start, stop in W.slices(offsets, CHUNK_BYTES):

@@ -37,6 +37,10 @@ def _blocks(data: Column, size: int) -> Column:
     return F.transform(starts, lambda at: F.substring(data, at, F.lit(size)))
 
 
+def _block_hash(data: Column, size: int) -> Column:
+    return F.xxhash64(F.transform(_blocks(data, size), lambda b: F.xxhash64(b)))
+
+
 def _named(blocks: DataFrame, content: list[str]) -> DataFrame:
     """Replace ``content`` by ``name``, a number that all equal contents and no others share.
 
@@ -62,14 +66,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = docs.select("id", _with(lower_ascii(F.col("text")).cast("binary"), lambda data: F.struct(
         F.sha2(data, 256).alias("text_sha256"), F.octet_length(data).alias("n_bytes"),
-        F.xxhash64(F.transform(_blocks(data, block_bytes), lambda b: F.xxhash64(b))).alias("mark"))).alias("d"))
+        _block_hash(data, block_bytes).alias("mark"))).alias("d"))
     described = written(described.select("id", "d.*"), "described")
 
     alike = (described.groupBy("n_bytes", "mark").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows"))
     candidates = written(described.join(alike, ["n_bytes", "mark"]).select("id", "n_bytes", "mark").distinct(),
                          "candidates")
     some = broadcast_below(candidates.withColumnRenamed("id", "candidate"), 64 * candidates.count())
-    texts = docs.join(some, F.col("id").eqNullSafe(F.col("candidate")))
+    # Rows may share an id, so each must also have the length and hash that its candidate has.
+    texts = docs.join(some, F.col("id").eqNullSafe(F.col("candidate"))).where(
+        (F.octet_length(lower_ascii(F.col("text"))) == F.col("n_bytes")) & (_with(lower_ascii(F.col("text")).cast("binary"), lambda data: _block_hash(data, block_bytes)) == F.col("mark")))
     blocks = texts.select("id", "n_bytes", "mark", F.posexplode(
         _with(lower_ascii(F.col("text")).cast("binary"), lambda data: _blocks(data, block_bytes))).alias("at", "block"))
     names = written(_named(written(blocks, "blocks"), ["block"]), "names")

@@ -35,10 +35,8 @@ FURNITURE_NAMES = {
     "breadcrumbs", "header", "masthead", "footer", "sidebar", "aside", "related", "recommended", "share", "social",
     "comment", "comments", "reply", "replies", "disqus", "login", "search", "widget", "complementary", "contentinfo",
 }
-# Words that may stand beside those in one name ("top-nav", "cookie_bar"); any other word means something else ("has-sidebar").
-NEUTRAL_NAMES = set("""site page main primary secondary global top bottom left right sticky fixed mobile desktop inner outer box
-    block container wrapper wrap slot unit bar panel area section region list item items link links button buttons form text
-    message icons posts articles stories media x""".split())
+# Beside these a furniture word only says what the element has around it ("has-sidebar", "no-comments").
+NEGATING_NAMES = set("has have no non not with without hide hides layout".split())
 CONTENT_TAGS = {"article", "main"}
 NEVER_FURNITURE = CONTENT_TAGS | {"html", "body"}
 SILENT_TAGS = ("script", "style", "noscript", "template", "title", "textarea", "svg", "math", "head")
@@ -54,13 +52,17 @@ UNQUOTED = re.compile(r"""(?:[^<>=]++|=(?!\s*+["']))*+(?:=\s*+(["']))?""")
 NAMES = re.compile(r"""(?<![\w:-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def _is_furniture(kind: str) -> bool:
+    return kind[0] == "-" or kind in FURNITURE_TAGS
+
+
 def _kind(tag: str, attributes: str) -> str:
-    """``-name`` for an element that one of its names, taken as a whole, marks as furniture, else its tag."""
+    """``-name`` for an element with a furniture word in one of its names, else its tag."""
     for found in NAMES.findall(attributes) if "=" in attributes and tag not in NEVER_FURNITURE else ():
         for name in "".join(found).lower().split():
             words = [w for w in re.split(r"[^a-z]+", name) if w]
             marks = [w for w in words if w in FURNITURE_NAMES]
-            if marks and all(w in FURNITURE_NAMES or w in NEUTRAL_NAMES for w in words):
+            if marks and NEGATING_NAMES.isdisjoint(words):
                 return "-" + marks[0]
     return tag
 
@@ -100,7 +102,7 @@ def segments(page: str) -> list[tuple[str, str, bool, bool]]:
     def add(text: str) -> None:
         nonlocal fresh
         if text:
-            kind = next((k for _, k in stack if k[0] == "-" or k in FURNITURE_TAGS), None)
+            kind = next((k for _, k in stack if _is_furniture(k)), None)
             if kind is None:
                 kind = next((k for t, k in reversed(stack) if t not in INLINE_TAGS), "body")
             out.append((text, kind, any(t in CONTENT_TAGS for t, _ in stack), fresh))
@@ -158,8 +160,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", labelled_pages: int
 
 
 def _weight(kind: str, outside: float = 0, inside: float = 0) -> float:
-    furniture = kind[0] == "-" or kind in FURNITURE_TAGS
-    if furniture:  # what a page marks as furniture inside its content is still no content
+    if _is_furniture(kind):  # what a page marks as furniture inside its content is still no content
         outside, inside = outside + inside + PRIOR_WORDS, 0
     else:
         inside += PRIOR_WORDS
@@ -178,7 +179,7 @@ def extract(page: str, weights: dict[str, float]) -> str:
         if total > best:
             best, span = total, (start, i + 1)
     text = "".join((" " if fresh else "") + html.unescape(text)
-                   for (text, _, _, fresh), score in zip(parts[span[0]:span[1]], scores[span[0]:span[1]]) if score > 0)
+                   for text, kind, _, fresh in parts[span[0]:span[1]] if not _is_furniture(kind))
     return " ".join(text.split())
 
 

@@ -46,8 +46,8 @@ def held_out(doc_id: Column, folds: int = HELD_OUT_FOLDS, fold: int = 0) -> Colu
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a grammar fitted on labelled documents that aren't held out."""
     docs = documents(spark, folder)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    grammar = fit_grammar(docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
+    grammar = fit_grammar(docs, labels)
     return score_toxicity(docs, grammar).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 

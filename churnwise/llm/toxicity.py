@@ -173,33 +173,35 @@ def _lexicon(texts: list[str], toxic: list[int]) -> dict[str, float]:
             **{w: v for w, v in odds.items() if v >= MIN_LOG_ODDS and w not in PARTS}}
 
 
-def fit_grammar(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                sample_rows: int = SAMPLE_ROWS, sample_words: int = SAMPLE_WORDS) -> Grammar:
+def fit_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS, sample_words: int = SAMPLE_WORDS) -> Grammar:
     """Learn the lexicon, the weights of clause patterns, and the score's slope and shift.
 
-    Uses at most ``sample_rows`` labelled rows, those with the smallest hashes, and of them
-    each that still fits into ``sample_words`` words in all. One half gives a lexicon to the other half's scores
+    Uses at most ``sample_rows`` labels, those whose ids have the smallest hashes, and of their
+    documents each that still fits into ``sample_words`` words in all. Only the chosen ids
+    travel to the documents. One half gives a lexicon to the other half's scores
     and the reverse, so that the rest isn't fitted to words that the lexicon was made from.
     """
-    rows = hashed_sample(labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")),
-        sample_rows, "text", "label")
-    texts, labels, size = [], [], 0
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    chosen = F.broadcast(hashed_sample(known.dropna(), sample_rows, "id", "label"))
+    rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(chosen, "id")
+            .orderBy(F.xxhash64("id"), "id", "text"))
+    texts, toxic, size = [], [], 0
     for row in rows.toLocalIterator():
         words = len(row["text"]) // 6
         if size + words > sample_words:
             continue  # a shorter text may still fit
         size += words
         texts.append(row["text"])
-        labels.append(row["label"])
-    if not 0 < sum(labels) < len(labels):
+        toxic.append(row["label"])
+    if not 0 < sum(toxic) < len(toxic):
         return Grammar(_lexicon([], []), slope=5.0, shift=-3.0)
     matched: list[dict[tuple, float]] = [{}] * len(texts)
     for half in (0, 1):
-        grammar = Grammar(_lexicon(texts[1 - half::2], labels[1 - half::2]))
+        grammar = Grammar(_lexicon(texts[1 - half::2], toxic[1 - half::2]))
         matched[half::2] = [grammar.matches(t) for t in texts[half::2]]
-    grammar = Grammar(_lexicon(texts, labels), _pattern_weights(matched, labels))
-    grammar.slope, grammar.shift = _logistic(np.array([grammar.evidence(m) for m in matched]), np.array(labels, float))
+    grammar = Grammar(_lexicon(texts, toxic), _pattern_weights(matched, toxic))
+    grammar.slope, grammar.shift = _logistic(np.array([grammar.evidence(m) for m in matched]), np.array(toxic, float))
     return grammar
 
 

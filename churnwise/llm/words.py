@@ -70,21 +70,30 @@ def slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in row order, and the number of words of every row."""
+def hashed_words(texts: pa.Array, lower: bool = False, cuts=None) -> Iterator[tuple[np.ndarray, ...]]:
+    """The words of all rows, some rows at a time.
+
+    Yields each word's hash, the bytes where it begins and ends in the column's text, and the
+    number of words of every row. ``cuts`` may tell, for an array of bytes, before which of
+    them a word is cut in two.
+    """
     data, offsets = text_buffers(texts)
-    hashes, counts = [], []
     for start, stop in slices(offsets, SLICE_BYTES):
         lo, hi = offsets[start], offsets[stop]
         part = data[lo:hi]
         bounds = offsets[start:stop + 1] - lo
         if not len(part):
-            counts.append(np.zeros(stop - start, np.int64))
+            none = np.zeros(0, np.int64)
+            yield none.astype(np.uint64), none, none, np.zeros(stop - start, np.int64)
             continue
         word = ~IS_SPACE[part]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
         last[:-1] &= ~word[1:]
+        if cuts:
+            cut = cuts(part) & word
+            first |= cut
+            last[:-1] |= cut[1:] & word[:-1]
         inner = bounds[(bounds > 0) & (bounds < len(part))]
         first[inner] = word[inner]  # a word never runs on into the next row
         last[inner - 1] = word[inner - 1]
@@ -95,10 +104,17 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
         value = (sums[ends] - sums[begins]) * down[begins]
-        hashes.append(mix(value + (ends - begins).astype(np.uint64) * np.uint64(WINDOW_BASES[0])))
-        counts.append(np.diff(np.searchsorted(begins, bounds)))
-    none = [np.zeros(0, np.uint64)]
-    return np.concatenate(hashes or none), np.concatenate(counts or [np.zeros(0, np.int64)])
+        hashes = mix(value + (ends - begins).astype(np.uint64) * np.uint64(WINDOW_BASES[0]))
+        yield hashes, begins + lo, ends + lo, np.diff(np.searchsorted(begins, bounds))
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in row order, and the number of words of every row."""
+    parts = [(hashes, counts) for hashes, _, _, counts in hashed_words(texts, lower)]
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashes, counts = map(np.concatenate, zip(*parts))
+    return hashes, counts
 
 
 def window_hashes(words: np.ndarray, size: int, base: int = WINDOW_BASES[0]) -> np.ndarray:

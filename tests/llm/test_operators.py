@@ -183,15 +183,29 @@ def test_main_text_reads_tags_of_any_length():
     ('<div class="no-sidebar" data-role="menu"><p>Some text.</p></div>', "Some text."),
     ('<p>Some text.</p><figure><pre>x = 1</pre><figcaption>A caption.</figcaption></figure>', "Some text. x = 1 A caption."),
     ('<p>Some text.</p><div class="wide top-nav">Home</div><div id="ad-300x250">Buy</div>', "Some text."),
+    *[(f'<p>Some text.</p><div class="{name}"><p>Not this, which is longer than the text.</p></div>', "Some text.")
+      for name in ("reader-comments", "post-comments", "comment-thread", "ad-leaderboard", "gdpr-notice")],
 ])
 def test_main_text_takes_names_as_a_whole(page, text):
     assert main_text.extract(page, {}) == text  # made-up pages
 
 
+def test_main_text_keeps_lists_in_an_article():
+    page = "<p>" + "Some text. " * 20 + "</p><ul><li>One</li><li>Two</li></ul><p>" + "More text. " * 20 + "</p>"  # made up
+    assert "Some text. One Two More text." in main_text.extract(page, {"p": 1.0, "li": -0.4, "ul": -0.4})
+
+
+def test_exact_copies_with_repeated_and_null_ids(spark):
+    for ids in ((1, 1, 2, 3), (None, None, 2, 3), (None, None, None, None)):
+        rows = spark.createDataFrame(list(zip(ids, ["text a", "text b", "text a", "text b"])), "doc_id long, text string")
+        got = exact_copies.exact_copies(rows, block_bytes=4).collect()
+        assert sorted((str(r.doc_id), r.group_size) for r in got) == sorted((str(i), 2) for i in ids)
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labelled = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    grammar = toxicity.fit_grammar(labelled.where("doc_id % 5 <> 0"))
+    grammar = toxicity.fit_grammar(labelled, labelled.where("doc_id % 5 <> 0"))
     held = labelled.where("doc_id % 5 = 0")
     rows = toxicity.score_toxicity(held, grammar).join(held.select("doc_id", "toxic"), "doc_id").collect()
     found = [r.predicted for r in rows if r.toxic]
@@ -213,5 +227,6 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 def test_toxicity_passes_over_texts_beyond_the_word_budget(spark):
     rows = [(f"zorgle number{i}" if i % 2 else f"kind number{i}", i % 2) for i in range(40)]  # made-up words
     rows += [(f"long{i} " * 1500, 0) for i in range(30)]
-    grammar = toxicity.fit_grammar(spark.createDataFrame(rows, "text string, toxic int"), sample_words=1000)
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    grammar = toxicity.fit_grammar(table, table, sample_words=1000)
     assert grammar.insult("zorgle") > 0
