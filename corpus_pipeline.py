@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.exact_copies import exact_copies
@@ -23,25 +23,31 @@ from churnwise.llm.storage import broadcast_below, written
 NEAR_PERCENT = 80  # documents with this share of their word shingles in common, or more, are near copies
 
 
+def _content(docs: DataFrame) -> list[Column]:
+    """Values that differ whenever two rows do; maps have no hash, so their text stands for them."""
+    values = [F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in docs.dtypes]
+    return [v for c, value in zip(docs.columns, values) for v in (F.col(c).isNull(), value)]
+
+
 def _only_kept(docs: DataFrame, judge: Callable[..., DataFrame], one_of_each: bool = True) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps.
 
     Rows are judged by a key of id and content, as ids may be null or repeat. Only rows that
     agree in every column share a key; with ``one_of_each`` one of them stays.
     """
-    content = [value for c in docs.columns for value in (F.col(c).isNull(), F.col(c))]
-    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64(*content).alias("mark")))
-    kept = written(judge(keyed, id_col="row_key").where("kept").groupBy(F.col("row_key").alias("kept_key"))
+    key = "_".join(["row_key", *docs.columns])  # longer than any column's name, so it is free
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(*_content(docs)).alias("mark")))
+    kept = written(judge(keyed, id_col=key).where("kept").groupBy(F.col(key).alias("kept"))
                    .agg((F.count("*") > 1).alias("repeated")), "kept")
 
     def rows(keys: DataFrame) -> DataFrame:
-        keys = broadcast_below(keys, 64 * keys.count())
-        return keyed.join(keys, F.col("row_key") == F.col("kept_key"), "left_semi")
+        keys = broadcast_below(keys.select(F.col("kept").alias(key)), 64 * keys.count())
+        return keyed.join(keys, key, "left_semi")
 
     if not one_of_each or kept.where("repeated").isEmpty():
         return rows(kept).select(docs.columns)
     return rows(kept.where("NOT repeated")).union(
-        rows(kept.where("repeated")).dropDuplicates(["row_key"])).select(docs.columns)
+        rows(kept.where("repeated")).dropDuplicates([key])).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
