@@ -36,3 +36,12 @@ def test_repeated_rows_and_null_ids_are_judged_one_by_one(spark, tmp_path):
     assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")
     assert sorted((r.doc_id for r in packed.collect()), key=str) == sorted((i for i, _ in expected), key=str)
+
+
+def test_any_extra_columns_pass_through(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, text, "en", "s", 1, 2, {"a": 1}), (2, text, "en", "s", 1, 2, None), (3, text.upper(), None, None, 1, 2, {})],
+                                 "doc_id long, text string, lang string, source string, row_key int, kept int, more map<string,int>")
+    got = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns and [r.doc_id for r in got.collect()] == [3]
+    assert corpus_pipeline.drop_exact_copies(spark, docs.limit(0), str(tmp_path)).count() == 0
