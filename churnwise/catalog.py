@@ -595,12 +595,12 @@ def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
 def validate_scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored request with its rejection reason or typed values;
     accepted and rejected rows are also written to their own tables."""
-    requests = _t(spark, folder, "score_requests")
-    accepted, rejected = scoring.split_scoring_rows(requests)
+    parsed = stored(scoring.parse_requests(_t(spark, folder, "score_requests")), "parsed_requests")
+    accepted, rejected = scoring.split_parsed(parsed)
     out = fresh_path(spark, "scoring_rows")
     accepted.write.mode("overwrite").parquet(f"{out}/accepted")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    return scoring.validate_scoring_rows(requests)
+    return scoring.validated_rows(parsed)
 
 
 def align_scoring_features(spark: SparkSession, folder: str) -> DataFrame:

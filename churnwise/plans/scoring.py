@@ -30,22 +30,35 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
                                            if c not in ("request_id", "received_at")]])
 
 
-def validate_scoring_rows(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Each request with ``reason`` (NULL if accepted), its typed values and the payload as ``raw_payload``."""
+    return with_parsed_payload(requests.withColumn("raw_payload", F.col("payload")))
+
+
+def validated_rows(parsed: DataFrame) -> DataFrame:
     """Per stored row: request_id, received_at, reason (NULL if accepted) and
     the five typed values (NULL if rejected); total_orders is the raw count."""
-    return with_parsed_payload(requests).select(
-        "request_id", "received_at", "reason", *MODEL_FEATURES)
+    return parsed.select("request_id", "received_at", "reason", *MODEL_FEATURES)
 
 
-def split_scoring_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, rejected rows with reason and the raw request)."""
-    parsed = with_parsed_payload(requests.withColumn("raw_payload", F.col("payload")))
+def validate_scoring_rows(requests: DataFrame) -> DataFrame:
+    """:func:`validated_rows` of requests as they arrived."""
+    return validated_rows(parse_requests(requests))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed rows, rejected rows with reason and the raw request) of parsed requests."""
     accepted = parsed.where(F.col("reason").isNull()).select("request_id", "received_at", *MODEL_FEATURES)
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "request_id", "received_at", "reason", F.col("raw_payload").alias("payload"))
     return accepted, rejected
 
 
+def split_scoring_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed rows, rejected rows with reason and the raw request)."""
+    return split_parsed(parse_requests(requests))
+
+
 def align_scoring_features(accepted: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Model-scale inputs in the model's column order: order count as ln(1 + x)."""
     order = features or MODEL_FEATURES
