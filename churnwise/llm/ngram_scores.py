@@ -8,7 +8,8 @@ own n-grams don't count for it, so a text isn't fluent merely for being in the c
 
 N-grams are shuffled packed: a row for each chunk of text and partition. Those that fill
 more than a small share of the corpus are counted apart and broadcast: there can't be more
-of them than that share allows, and a word in every document then overloads no partition.
+of them than that share allows. They make up much of every text, so far less is shuffled,
+and a word in every document overloads no partition.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ CHUNK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 HASH_BYTES = 5
 HASH_MASK = np.uint64((1 << (8 * HASH_BYTES)) - 1)
-FREQUENT_SHARE = 8  # an n-gram is frequent if it fills over 1/8 of an average partition
+# An n-gram is frequent if it fills over 1/FREQUENT of the corpus or, with very many partitions,
+# over 1/FREQUENT_SHARE of an average one.
+FREQUENT = 1 << 17
+FREQUENT_SHARE = 8
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +64,7 @@ def _distinct(texts: pa.Array, frequent: np.ndarray, buckets: int):
 
 
 def _frequent(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that fill over a set share of a partition, and their exact counts."""
+    """The n-grams that fill over a set share of the corpus, and their exact counts."""
     def count(known: np.ndarray | None):
         def run(batches):
             for batch in batches:
@@ -74,14 +78,14 @@ def _frequent(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
                                                       pa.array(np.r_[n[use], n.sum()])], ["gram", "n"])
         return run
 
-    share = FREQUENT_SHARE * buckets * 2
+    share = max(FREQUENT, FREQUENT_SHARE * buckets * 2)
 
     def totals(known=None) -> DataFrame:
         return docs.select("text").mapInArrow(count(known), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
     found = written(totals(), "frequent")
     everything = (found.where("gram = 0").agg(F.max("n")).first()[0] or 0)
-    # At most 2 * FREQUENT_SHARE * buckets n-grams can pass.
+    # At most ``share`` n-grams can pass.
     grams = [r[0] for r in found.where((F.col("gram") != 0) & (F.col("n") * share >= everything)).select("gram").collect()]
     grams = np.sort(np.array(grams, np.int64).astype(np.uint64))
     exact = {r[0]: r[1] for r in totals(grams).where("gram <> 0").collect()} if len(grams) else {}

@@ -96,7 +96,9 @@ def test_near_copies_find_every_link(docs, texts, monkeypatch, pivots):
     assert {r[0]: tuple(r[1:]) for r in near_copies.near_copies(docs).collect()} == _components(texts)
 
 
-def test_scores_follow_the_counts_of_other_documents(docs, texts):
+@pytest.mark.parametrize("frequent", [ngram_scores.FREQUENT, 0])
+def test_scores_follow_the_counts_of_other_documents(docs, texts, monkeypatch, frequent):
+    monkeypatch.setattr(ngram_scores, "FREQUENT", frequent)  # 0: most n-grams are counted in their partitions
     words = [WORD.findall(t or "") for t in texts]
     total = collections.Counter(g for w in words for g in [*w, *zip(w, w[1:])])
     n = sum(map(len, words))
