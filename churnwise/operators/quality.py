@@ -102,43 +102,34 @@ def validate_features(df: DataFrame, strict: bool = True) -> DataFrame:
 def data_quality_report(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
     """Key and reference defects per table: NULL keys, exact copies,
     conflicting keys and orphan references, as ``failing_rows`` and ``passed``."""
-    parts = []
-    for name, key in keys.items():
-        df = tables[name]
-        distinct_rows = df.distinct()
-        counts = df.agg(F.count_if(F.col(key).isNull()).alias("null_key"))
-        per_key = (distinct_rows.where(F.col(key).isNotNull()).groupBy(key)
-                   .agg(F.count(F.lit(1)).alias("variants")))
-        conflicting = per_key.agg(
-            F.coalesce(F.sum(F.when(F.col("variants") > 1, F.col("variants"))), F.lit(0))
-            .alias("conflicting_key"))
-        parts += [
-            counts.select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check_name"),
-                          F.col("null_key").cast("long").alias("failing_rows")),
-            _copies(name, df),
-            conflicting.select(F.lit(name).alias("table_name"),
-                               F.lit("conflicting_key").alias("check_name"),
-                               F.col("conflicting_key").cast("long").alias("failing_rows")),
-        ]
+    parts = [_key_defects(name, tables[name], key) for name, key in keys.items()]
     orphan_checks = {"orders_customer": ("customer_orders", "orphan_customer"),
                      "items_order": ("order_items", "orphan_order"),
                      "items_product": ("order_items", "orphan_product")}
     for rel, (table, check) in orphan_checks.items():
         child, _, ref, parent, pkey = RELATIONSHIPS[rel]
-        parent_keys = tables[parent].select(F.col(pkey).alias("__ref")).distinct()
-        n = (tables[child].select(F.col(ref).alias("__ref")).where(F.col("__ref").isNotNull())
-             .join(parent_keys, "__ref", "left_anti").agg(F.count(F.lit(1)).alias("n")))
+        # Rows are counted per reference first, so a hot one is a single row in the join.
+        refs = (tables[child].where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("__ref"))
+                .agg(F.count(F.lit(1)).alias("n")))
+        n = refs.join(tables[parent].select(F.col(pkey).alias("__ref")), "__ref", "left_anti").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
         parts.append(n.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
                               F.col("n").cast("long").alias("failing_rows")))
     return _union(parts).withColumn("passed", F.col("failing_rows") == 0)
 
 
-def _copies(name: str, df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, from one count per distinct row (no cross join)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("c")).select(
-        F.lit(name).alias("table_name"), F.lit("exact_copies").alias("check_name"),
-        F.col("c").cast("long").alias("failing_rows"))
+def _key_defects(name: str, df: DataFrame, key: str) -> DataFrame:
+    """NULL keys, exact copies and conflicting keys of one table, from one count per distinct row."""
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = per_row.groupBy(F.col(key).alias("__key")).agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("__copies").alias("n"))
+    has_key = F.col("__key").isNotNull()
+    defects = {"null_key": F.when(~has_key, F.col("n")),
+               "exact_copies": F.col("n") - F.col("variants"),
+               "conflicting_key": F.when(has_key & (F.col("variants") > 1), F.col("variants"))}
+    totals = per_key.agg(*[F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias(check) for check, rows in defects.items()])
+    return totals.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.col(check).alias("failing_rows")) for check in defects])))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -21,8 +21,6 @@ DEFAULT_CONF = {
     # Stream state on local disk rather than in executor memory, backed up in the checkpoint.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # A request that repeats a field is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Quotes are doubled inside quoted fields (RFC 4180), so text with commas,
@@ -12,11 +13,22 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that splits large files over many tasks unless a field holds a line break.
+
+    Only a file read whole, in one task, can have line breaks inside fields. Such a field
+    leaves an odd number of quotes on the line where it begins, so one look at the lines
+    tells; it ends at the first such line.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", str(broken).lower())
+
+
 def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Columns by position into a declared schema; an empty field is NULL and
     a value that does not fit fails the read."""
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .option("multiLine", "true").schema(schema).csv(path))
+    return _reader(spark, path).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -25,8 +37,7 @@ def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Inference makes one extra pass over the files; prefer a declared schema
     for large inputs.
     """
-    return (spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
-            .option("multiLine", "true").csv(path))
+    return _reader(spark, path).option("inferSchema", "true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -58,6 +58,15 @@ def test_validation_reasons(spark):
     assert got[2].total_orders == 1.5 and got[2].country_encoded == 2
 
 
+def test_last_value_of_a_repeated_field_counts_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # A made-up request that names one field twice.
+    df = _requests(plain, ['{"total_orders": 1, "country_encoded": 1, "total_orders": 7}'])
+    row = scoring.validate_scoring_rows(df).first()
+    assert (row.reason, row.total_orders) == (None, 7.0)
+
+
 def test_alignment_log_scales_counts(spark):
     df = _requests(spark, [PAYLOADS[0][0]])
     accepted, _ = scoring.split_scoring_rows(df)

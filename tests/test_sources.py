@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.schemas import CUSTOMERS, PRODUCTS
 from churnwise.sources import csv_io, feature_column, jdbc, typed_tables
@@ -24,6 +25,20 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert again.count() == 2
 
 
+@pytest.mark.parametrize("text,split", [('say "hi", then go', True), ("two\nlines", False)])
+def test_large_csv_files_are_split_unless_fields_hold_line_breaks(spark, text, split):
+    df = spark.range(20_000).select("id", F.when(F.col("id") % 1000 == 7, F.lit(text)).otherwise("plain").alias("note"))
+    path = tempfile.mkdtemp(prefix="churnwise-csv-") + "/t"
+    csv_io.write_csv(df.coalesce(1), path)
+    small_parts = spark.newSession()
+    small_parts.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    small_parts.conf.set("spark.sql.files.openCostInBytes", "1k")
+    for back in (csv_io.load_csv_typed(small_parts, path, df.schema), csv_io.load_csv_inferred(small_parts, path)):
+        rows = back.select(F.spark_partition_id().alias("task"), "id", "note").collect()
+        assert (len({r.task for r in rows}) > 1) == split
+        assert sorted((r.id, r.note) for r in rows) == [(i, text if i % 1000 == 7 else "plain") for i in range(20_000)]
+
+
 def test_inferred_read_types(spark):
     df = spark.createDataFrame([(1, "a", 2.5, True)], "i int, s string, d double, b boolean")
     path = tempfile.mkdtemp(prefix="churnwise-csv-") + "/t"
