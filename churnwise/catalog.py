@@ -755,13 +755,13 @@ def write_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_io.csv_round_trip(feature_extract(spark, folder), fresh_path(spark, "features_csv"))
 
 
-def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+def load_typed_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Strict typed load of the four shop tables; fails on any bad value or key."""
     tables = read_tables(spark, folder, typed_tables.TABLE_ORDER)
-    return typed_tables.load_typed_tables(spark, tables, fresh_path(spark, "typed_tables"))
+    return typed_tables.load_typed_tables(spark, tables, output or published_path(spark, "typed_tables"))
 
 
-def load_typed_tables_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def load_typed_tables_with_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Typed load that sets aside rows breaking types or keys; counts per outcome."""
     tables = read_tables(spark, folder, typed_tables.TABLE_ORDER)
-    return typed_tables.load_with_rejects(spark, tables, fresh_path(spark, "typed_tables"))
+    return typed_tables.load_with_rejects(spark, tables, output or published_path(spark, "typed_tables"))

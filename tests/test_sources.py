@@ -1,12 +1,13 @@
 """CSV round trips, typed loads and single-column reads."""
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.schemas import CUSTOMERS, PRODUCTS
+from churnwise.schemas import CUSTOMERS, PRODUCTS, SHOP_TABLES
 from churnwise.sources import csv_io, feature_column, jdbc, typed_tables
 from churnwise.sources import versions
 
@@ -70,6 +71,31 @@ def test_typed_load_fails_on_bad_date_and_repeated_key(spark):
         typed_tables.load_typed_tables(spark, dup, tempfile.mkdtemp(prefix="churnwise-typed-"))
 
 
+def test_load_with_rejects_replaces_all_tables_and_keeps_rows_as_they_came(spark):
+    none = {n: spark.createDataFrame([], SHOP_TABLES[n][0]) for n in ("customer_orders", "order_items")}
+    # Made-up rows: a repeated one, an impossible date, no key, and two that disagree about one key.
+    customers = spark.createDataFrame(
+        [(1, "a", "b", None, "2021-02-03", "X", True)] * 2 + [(2, "a", "b", None, "2021-02-30", "X", True),
+         (None, "n", "b", None, "", "X", True)], CUSTOMERS)
+    products = spark.createDataFrame([(1, "p", "c", None, True), (2, "p", "c", None, True), (2, "q", "c", None, True),
+                                      (2, "q", "c", None, True)], PRODUCTS)
+    out = tempfile.mkdtemp(prefix="churnwise-typed-")
+    tables = none | {"customers": customers, "products": products}
+    report = {(r.table_name, r.outcome): r.rows for r in typed_tables.load_with_rejects(spark, tables, out).collect()}
+    assert [report[n, "loaded"] for n in typed_tables.TABLE_ORDER] == [1, 1, 0, 0]
+    assert [report[n, "rejected"] for n in typed_tables.TABLE_ORDER] == [2, 3, 0, 0]
+    first = versions.current_version(spark, out)
+    rejects = spark.read.parquet(f"{first}/_rejects").collect()
+    assert sorted(r.reason for r in rejects) == ["bad_signup_date"] + ["conflicting_key"] * 3 + ["null_key"]
+    bad_date = json.loads(next(r.raw_row for r in rejects if r.reason == "bad_signup_date"))
+    assert (bad_date["customer_id"], bad_date["signup_date"]) == (2, "2021-02-30")
+
+    typed_tables.load_with_rejects(spark, tables | {"products": products.limit(0)}, out)
+    second = versions.current_version(spark, out)
+    assert second != first and spark.read.parquet(f"{second}/products").count() == 0
+    assert spark.read.parquet(f"{first}/products").count() == 1  # readers of the earlier version go on
+
+
 def test_products_without_active_default_true(spark):
     feed = spark.createDataFrame([(1, "p", None, None)],
                                  "product_id bigint, product_name string, category string, unit_price decimal(10,2)")
