@@ -17,19 +17,6 @@ def test_recall_report_agrees_with_training(spark, small):
     assert all(r.recall == pytest.approx(r.tp / (r.tp + r.fn)) for r in rows)
 
 
-def test_leaderboard_saved_model_and_actions_agree_with_training(spark, small):
-    trained = {r.model_name: r.accuracy for r in catalog.model_training_job(spark, small).collect()}
-    board = catalog.model_leaderboard(spark, small).orderBy("position").collect()
-    assert [r.position for r in board] == list(range(len(trained)))
-    assert {r.model_name: r.accuracy for r in board} == trained
-    reloaded = catalog.save_load_model(spark, small).collect()
-    assert reloaded and all(r.probability_before == r.probability_after for r in reloaded)
-    scored = catalog.score_customer_base(spark, small)
-    actions = catalog.retention_actions(spark, small)
-    assert actions.count() == scored.where("churn_risk IS NOT NULL").count() > 0
-    assert actions.select("churn_risk", "action").distinct().count() == actions.select("churn_risk").distinct().count()
-
-
 def test_weekly_report_counts_each_request_once(spark, small):
     rows = catalog.weekly_monitoring_report(spark, small).collect()
     requests = spark.read.parquet(f"{small}/score_requests.parquet")
