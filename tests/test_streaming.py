@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise import catalog
 from churnwise.operators import drift
 from churnwise.plans import scoring, training
 from churnwise.streaming import scoring_stream
@@ -30,7 +31,6 @@ def _stage_arrivals(spark, folder, parts):
 
 @pytest.fixture(scope="module")
 def model(spark, small):
-    from churnwise import catalog
     clean = catalog.clean_features(spark, small)
     data = training.with_label(clean)
     return training.scaled_pipeline(training.feature_list(clean),
@@ -66,7 +66,6 @@ def test_scoring_stream_survives_restart(spark, small, model):
 
 
 def test_drift_monitor_matches_batch(spark, small):
-    from churnwise import catalog
     files = _stage_arrivals(spark, small, 2)
     source = tempfile.mkdtemp(prefix="churnwise-source-")
     out = tempfile.mkdtemp(prefix="churnwise-drift-")
@@ -84,7 +83,6 @@ def test_drift_monitor_matches_batch(spark, small):
 
 
 def test_batch_scoring_with_saved_model(spark, small, model):
-    from churnwise import catalog
     path = tempfile.mkdtemp(prefix="churnwise-saved-")
     model.write().overwrite().save(f"{path}/pipeline")
     scores = catalog.score_requests_batch(spark, small, model_path=path)
@@ -95,3 +93,10 @@ def test_batch_scoring_with_saved_model(spark, small, model):
     assert all(r.probability is None for r in rows if not r.accepted)
     with pytest.raises(FileNotFoundError):
         catalog.score_requests_batch(spark, small, model_path=path + "-missing")
+
+
+def test_a_table_of_several_files_streams_whole(spark, small, tmp_path):
+    table = spark.read.parquet(f"{small}/score_requests.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/score_requests.parquet")
+    logs = [{r.request_id for r in catalog.prediction_log(spark, folder).collect()} for folder in (small, str(tmp_path))]
+    assert logs[0] and logs[0] == logs[1]
