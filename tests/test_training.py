@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from churnwise.functions.hashing import seeded_uniform
@@ -69,3 +70,11 @@ def test_select_best_model_table(spark):
     zero = spark.createDataFrame([(0, "x", 0.0)], "position int, model_name string, accuracy double")
     with pytest.raises(RuntimeError):
         training.select_best_model(zero)
+
+
+def test_counted_rows_give_the_same_logistic_model(planted):
+    data = training.with_label(planted).select("total_orders", "signup_month", "label")
+    counted = training.scaled_pipeline(["total_orders", "signup_month"], training.logistic_regression(900)).fit(data)
+    plain = LogisticRegression(maxIter=1000, regParam=1 / 900, standardization=False)
+    each = training.scaled_pipeline(["total_orders", "signup_month"], plain).fit(data)
+    assert counted.stages[-1].coefficients.toArray() == pytest.approx(each.stages[-1].coefficients.toArray(), rel=1e-3)
