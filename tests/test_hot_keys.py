@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnwise import catalog, catalog_sql
 from churnwise.plans import churn_sql
+from churnwise.sources import tables
 
 from .helpers import assert_same
 
@@ -49,3 +50,11 @@ def test_hot_customer_and_product(spark, small):
                       ("foreign_key_orphans", catalog_sql.FOREIGN_KEY_ORPHANS_SQL),
                       ("check_primary_keys", catalog_sql.CHECK_PRIMARY_KEYS_SQL)]:
         assert_same(getattr(catalog, name)(spark, folder), con, sql)
+
+
+def test_tasks_of_a_larger_table_hold_no_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    rows = spark.range(3_000)
+    once = tables.drop_copies(rows.union(rows), "id").withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in once.groupBy("part").count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 200
