@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from churnwise.functions.hashing import seeded_uniform
+from churnwise.operators.metrics import recall_report
 from churnwise.plans import training
 
 
@@ -39,6 +40,14 @@ def test_every_model_beats_majority(run):
     assert sum(r["is_best"] for r in run["grid"]) == 1
 
 
+def test_holdout_counts_stand_for_every_test_row(run):
+    kinds = run["test"].groupBy(*run["features"], "label").agg(F.count("*").alias("rows"))
+    for name, model in run["fitted"].items():
+        each = recall_report(training.predictions(model, run["test"])).first()
+        assert each == recall_report(training.predictions(model, kinds, "rows"), rows="rows").first()
+        assert each.asDict() == run["confusion"][name]
+
+
 def test_scaler_uses_training_rows_only(run):
     stats = {c: (m, s) for c, m, s in training.scaler_statistics(run["fitted"]["LogisticRegression"])}
     row = run["train"].agg(F.avg("signup_year").alias("m"), F.stddev_pop("signup_year").alias("s")).first()
