@@ -2,25 +2,30 @@
 
 A document has a strength, a weighted sum of its text statistics. Of two labelled documents,
 the one with the better label should win, and the chance of that is the logistic function of
-the difference in strength. The weights follow from the logistic loss over many such pairs.
+the difference in strength. The weights follow from the logistic loss over pairs that hold every
+labelled document.
 A quantile of the labelled documents' strengths is the bar that a document has to reach; its
 score is its chance to win against a document that lies exactly on the bar.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm import words as W
-from churnwise.llm.storage import hashed_sample
+from churnwise.llm.storage import written
+from churnwise.operators.quantiles import values_at_ranks
 
-SAMPLE_ROWS = 20_000
-PAIRS = 200_000
+BLOCK_ROWS = 20_000  # labelled documents that one task compares with each other
+LABEL_ROWS = 100  # rows of each label that a block has at least, if there are so many
+ROUNDS = 10  # comparisons that each labelled document starts
 PENALTY = 1.0
 SEED = 17
 SLICE_BYTES = 1 << 20
@@ -87,71 +92,107 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(statistics @ self.weights - self.bar, -30, 30)))
 
 
-def fit_ranking(statistics: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, penalty: float = PENALTY,
-                reject_share: float | None = None) -> Ranking:
-    """Learn from pairs of rows with different labels; the larger label is the better one.
+def _statistics_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(list(text_statistics(batch["text"])), pa.list_(pa.float64()))],
+                                             ["id", "statistics"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, statistics array<double>")
+
+
+def _blocks(rows: DataFrame, sizes: dict[float, int], block_rows: int) -> DataFrame:
+    """All ``rows`` dealt into blocks of about ``block_rows``, each packed as bytes.
+
+    Rows with a rare label go to several blocks, so that every block can compare it with others.
+    """
+    blocks = math.ceil(sum(sizes.values()) / block_rows)
+    copies = F.create_map(*[F.lit(x) for label, n in sizes.items()
+                            for x in (label, min(blocks, math.ceil(LABEL_ROWS * blocks / n)))])
+    at = F.explode(F.sequence(F.lit(0), copies[F.col("label")] - 1)).alias("copy")
+
+    def pack(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        table = np.column_stack([np.stack(block["statistics"]), block["label"]])
+        table = table[np.lexsort(table.T)]  # however the rows arrived
+        return pd.DataFrame({"block": [key[0]], "rows": [table.tobytes()]})
 
-    The bar is the ``reject_share`` quantile of the rows' strengths, by default the share of
-    rows with the label 0. Without two different labels nothing can be learned, and all
-    documents get the better or the worse half of the scores, as the labels say.
+    dealt = rows.select("*", at).withColumn("block", F.pmod(F.xxhash64("id") + F.col("copy"), F.lit(blocks)).cast("int"))
+    return written(dealt.groupBy("block").applyInPandas(pack, "block int, rows binary"), "quality_blocks")
+
+
+def _compared(table: np.ndarray, rounds: int, seed: list[int]) -> np.ndarray:
+    """By how much the better row of each pair exceeds the other, in every statistic.
+
+    Each row meets ``rounds`` rows with other labels, and each of those labels equally often.
     """
-    reject_share = float(np.mean(labels == 0)) if reject_share is None and len(labels) else reject_share or 0.0
-    if len(np.unique(labels)) < 2:
-        return Ranking(np.zeros(statistics.shape[1]), 2 * reject_share - 1)
-    draw = np.random.default_rng(SEED)
-    # Each label is drawn equally often, or few pairs would hold a rare one.
-    values, label_of = np.unique(labels, return_inverse=True)
-    rows = [np.flatnonzero(label_of == v) for v in range(len(values))]
-    better = draw.integers(1, len(values), pairs)
-    worse = draw.integers(0, better)
-    pick = draw.random((2, pairs))
-    sizes, by_label = np.array([len(r) for r in rows]), np.concatenate(rows)
-    begin = np.cumsum(sizes) - sizes
-    winner, loser = (by_label[begin[side] + (p * sizes[side]).astype(np.int64)] for side, p in zip((better, worse), pick))
-    spread = statistics.std(axis=0)
+    statistics, (values, label_of) = table[:, :-1], np.unique(table[:, -1], return_inverse=True)
+    if len(values) < 2:
+        return np.zeros((0, statistics.shape[1]))
+    draw = np.random.default_rng(seed)
+    sizes = np.bincount(label_of)
+    by_label, begin = np.argsort(label_of, kind="stable"), np.cumsum(sizes) - sizes
+    own = np.repeat(label_of, rounds)
+    other = (own + draw.integers(1, len(values), len(own))) % len(values)
+    opponent = by_label[begin[other] + (draw.random(len(own)) * sizes[other]).astype(np.int64)]
+    gain = statistics[np.repeat(np.arange(len(table)), rounds)] - statistics[opponent]
+    return np.where((own > other)[:, None], gain, -gain)
+
+
+def fit_ranking(rows: DataFrame, rounds: int = ROUNDS, penalty: float = PENALTY, reject_share: float | None = None,
+                block_rows: int = BLOCK_ROWS) -> Ranking:
+    """Learn from ``rows`` (id, label, statistics); of two labels the larger is the better one.
+
+    Every row is compared with ``rounds`` others. Tasks add up what the pairs of a block say
+    about the weights, so only sums reach the driver. The bar is the exact ``reject_share``
+    quantile of all rows' strengths, by default the share of rows with the label 0. Without
+    two different labels nothing can be learned, and all documents get the better or the
+    worse half of the scores, as the labels say.
+    """
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().orderBy("label").collect()}
+    n = sum(sizes.values())
+    reject_share = sizes.get(0.0, 0) / max(n, 1) if reject_share is None else reject_share
+    if len(sizes) < 2:
+        return Ranking(np.zeros(N_STATISTICS), 2 * reject_share - 1)
+    spread = np.array(rows.agg(*[F.stddev_pop(F.col("statistics")[i]) for i in range(N_STATISTICS)]).first(), float)
     spread[spread < 1e-9] = np.inf  # what never varies has no weight
-    gain = (statistics[winner] - statistics[loser]) / spread
-    weights = np.zeros(gain.shape[1])
+    blocks = _blocks(rows, sizes, block_rows)
+    weights = np.zeros(N_STATISTICS)
+
+    def slopes(batches):
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            table = np.frombuffer(block["rows"]).reshape(-1, N_STATISTICS + 1)
+            gain = _compared(table, rounds, [SEED, block["block"]]) / spread
+            lose = 1 / (1 + np.exp(np.clip(gain @ weights, -30, 30)))
+            sums = np.vstack([gain.T @ lose, gain.T @ (gain * (lose * (1 - lose))[:, None])])
+            yield pa.RecordBatch.from_arrays([pa.array([block["block"]], pa.int32()), pa.array([sums.tobytes()])], ["block", "sums"])
+
     for _ in range(50):  # Newton steps
-        lose = 1 / (1 + np.exp(np.clip(gain @ weights, -30, 30)))
-        hessian = gain.T @ (gain * (lose * (1 - lose))[:, None]) + penalty * np.eye(len(weights))
-        step = np.linalg.solve(hessian, gain.T @ lose - penalty * weights)
-        weights += np.clip(step, -2, 2)
+        found = blocks.mapInArrow(slopes, "block int, sums binary").orderBy("block").collect()
+        slope, *hessian = sum(np.frombuffer(r["sums"]).reshape(-1, N_STATISTICS) for r in found)
+        step = np.linalg.solve(hessian + penalty * np.eye(N_STATISTICS), slope - penalty * weights)
+        weights = weights + np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
     weights = weights / spread
-    return Ranking(weights, _between(statistics @ weights, reject_share))
-
 
-def _between(strengths: np.ndarray, share: float) -> float:
-    """The point that the ``share`` lowest strengths lie below, half way to the next one."""
-    ordered = np.sort(strengths)
-    at = min(max(round(share * len(ordered)), 1), len(ordered) - 1)
-    return float((ordered[at - 1] + ordered[at]) / 2)
+    strength = F.arrow_udf(lambda s: pa.array(s.flatten().to_numpy().reshape(len(s), -1) @ weights), "double")
+    strengths = written(rows.select(F.lit(0).alias("c"), strength("statistics").alias("v")), "strengths")
+    at = min(max(round(reject_share * n), 1), n - 1)
+    _, found = values_at_ranks(strengths, lambda _: [at - 1, at])
+    return Ranking(weights, (found[0, at - 1] + found[0, at]) / 2)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> Ranking:
-    """Fit a ranking on at most ``sample_rows`` labelled documents.
+                  label_col: str = "quality") -> Ranking:
+    """Fit a ranking on all labelled documents.
 
-    The sample is chosen among the labels by a hash of the id, so only its ids travel to the
-    documents, and only statistics of its texts come back. Labels without an id, a value or a
-    document don't count.
+    Texts are reduced to their statistics before they meet the labels, so no text is shuffled.
+    Labels without an id, a value or a document don't count.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
-    chosen = F.broadcast(hashed_sample(known, sample_rows, "id", "label"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
-
-    def run(batches):
-        for batch in batches:
-            found = text_statistics(batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(list(found), pa.list_(pa.float64()))],
-                                             ["label", "statistics"])
-
-    rows = texts.select("label", "text").mapInArrow(run, "label double, statistics array<double>").toArrow()
-    found = rows["statistics"].combine_chunks().flatten().to_numpy().reshape(len(rows), N_STATISTICS)
-    order = np.lexsort(np.column_stack([found, rows["label"].to_numpy()]).T)  # however the rows arrived
-    return fit_ranking(found[order], rows["label"].to_numpy()[order])
+    return fit_ranking(written(_statistics_of(docs, id_col, text_col).join(known, "id"), "labelled_statistics"))
 
 
 def score_quality(docs: DataFrame, ranking: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.llm import queries, quality_ranking
 
@@ -48,6 +49,23 @@ def test_empty_tables_and_single_labels(made_up):
         assert {r.predicted for r in quality_ranking.score_quality(docs, ranking).collect()} == {predicted}
 
 
+def test_every_labelled_document_counts(spark):
+    """One row in 500 has the label 0; only these say that the second statistic matters."""
+    def rows(n):
+        rare = F.col("id") % 500 == 0
+        values = [F.col("id") % 7, F.when(rare, 0).otherwise(1), *[F.lit(0)] * (quality_ranking.N_STATISTICS - 2)]
+        return spark.range(n).select("id", F.when(rare, 0.0).otherwise(1.0).alias("label"), F.array(*values).cast("array<double>").alias("statistics"))
+
+    sizes = {0.0: 12, 1.0: 5_988}
+    blocks = quality_ranking._blocks(rows(6_000), sizes, 300).collect()
+    tables = [np.frombuffer(b.rows).reshape(-1, quality_ranking.N_STATISTICS + 1) for b in blocks]
+    assert len(blocks) == 20 and sum((t[:, -1] == 1).sum() for t in tables) == 5_988
+    assert all((t[:, -1] == 0).sum() == 12 for t in tables)
+    ranking = quality_ranking.fit_ranking(rows(6_000), block_rows=300)
+    good, bad = np.eye(quality_ranking.N_STATISTICS)[1], np.zeros(quality_ranking.N_STATISTICS)
+    assert ranking.score(good) > 0.5 > ranking.score(bad)
+
+
 def test_statistics_do_not_depend_on_neighbouring_rows():
     texts = ["One two two", None, "", "É é | #", "a\nb\nc", "two"]
     whole = quality_ranking.text_statistics(pa.array(texts))
