@@ -20,7 +20,9 @@ def cross_sell_offers(customers: DataFrame, products: DataFrame, orders: DataFra
 
     A buyer of k products needs at most the k best partners of each: of those,
     at most k − 1 are bought already. So candidates stay few even for products
-    that were ordered with the whole catalog.
+    that were ordered with the whole catalog. Places fall into bands that double
+    in width, and a buyer meets only the bands up to k: a popular product's many
+    buyers never meet all of its partners.
     """
     completed = orders.where(F.col("status") == COMPLETED).select("order_id", "customer_id").distinct()
     catalog = products.select("product_id", (F.col("active") == F.lit(True)).alias("active")).distinct()
@@ -41,7 +43,9 @@ def cross_sell_offers(customers: DataFrame, products: DataFrame, orders: DataFra
     bought = stored(bought, "bought_products")
     kinds = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("kinds"))
     buyers = stored(bought.join(kinds, "customer_id"), "buyers")
-    candidates = buyers.join(partners, "bought").where(F.col("place") <= F.col("kinds"))
+    bands = F.explode(F.sequence(F.lit(1), F.length(F.bin("kinds"))))
+    candidates = (buyers.withColumn("band", bands).join(partners.withColumn("band", F.length(F.bin("place"))), ["bought", "band"])
+                  .where(F.col("place") <= F.col("kinds")))
     fresh = candidates.join(bought.withColumnRenamed("bought", "offer"), ["customer_id", "offer"], "left_anti")
     best = fresh.groupBy("customer_id").agg(
         F.min(F.struct((-F.col("n")).alias("fewer"), "offer", "bought")).alias("best"))
