@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.tiers import TIER_ORDER, risk_tier
 from churnwise.operators.encoding import category_dictionary, encode_with_dictionary
-from churnwise.plans.training import grid_search_forest, predictions, with_label
+from churnwise.plans.training import folded_kinds, grid_search_forest, predictions, with_label
 from churnwise.session import stored
 
 BACKTEST_FEATURES = ["total_orders", "avg_order_value", "days_since_last_order", "country_code"]
@@ -31,7 +31,7 @@ def churn_backtest(snapshots: DataFrame) -> DataFrame:
     def prepared(df: DataFrame) -> DataFrame:
         return with_label(encode_with_dictionary(df, "country", dictionary, "country_code"))
 
-    _, model = grid_search_forest(stored(prepared(past), "past"), BACKTEST_FEATURES, key="row_key")
+    _, model = grid_search_forest(folded_kinds(prepared(past), BACKTEST_FEATURES, "row_key"), BACKTEST_FEATURES)
     scored = predictions(model, prepared(latest), "row_key")
     per_tier = scored.groupBy(risk_tier(F.col("probability")).alias("risk_tier")).agg(
         F.count("*").alias("customers"), F.count_if(F.col("label") == 1).alias("churned"),
