@@ -46,3 +46,27 @@ def test_many_values_are_put_into_bins(spark):
     grown, = forest.grow_forests(forest.counted_blocks(rows, edges, 1), 2, 1, [forest.ALL], 10, 3)
     shares = forest.with_values(grown, edges).shares(np.array([[0.1, 1.0], [0.28, 1.0], [0.32, 1.0], [0.9, 1.0]]))
     assert (shares > 0.5).tolist() == [False, False, True, True]
+
+
+def test_trees_grown_by_one_task_are_those_grown_level_by_level(spark, monkeypatch):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 100)
+    rows = _rows(spark, 3_000)
+    blocks = forest.counted_blocks(rows, forest.bin_edges(rows), 3)
+    assert 1 < blocks.count() <= forest.TREE_BLOCKS
+    alone = forest.grow_forests(blocks, 3, 3, [0, forest.ALL], 4, 3)
+    monkeypatch.setattr(forest, "TREE_BLOCKS", 0)
+    for a, b in zip(alone, forest.grow_forests(blocks, 3, 3, [0, forest.ALL], 4, 3)):
+        assert all(np.array_equal(getattr(a, name), getattr(b, name)) for name in ("feature", "threshold", "share"))
+
+
+def test_equal_rows_follow_the_trees_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    grown = forest.Forest(rng.integers(0, 2, (5, 7)), rng.normal(size=(5, 7)).round(1), rng.random((5, 15)))
+    grown.threshold[0, 0] = np.inf
+    x = np.vstack([rng.normal(size=(400, 2)).round(1), [[np.nan, 0.1], [-np.inf, np.inf]]])
+    expected, followed = grown.shares(x), []
+    shares = forest.Forest.shares
+    monkeypatch.setattr(forest.Forest, "shares", lambda self, x: followed.append(len(x)) or shares(self, x))
+    scorer = grown.scorer(2)
+    assert np.array_equal(np.concatenate([scorer(x[:150]), scorer(x[150:])]), expected)
+    assert np.array_equal(scorer(x), expected) and sum(followed) < 402 and followed[-1] == 0

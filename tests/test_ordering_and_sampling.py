@@ -95,3 +95,10 @@ def test_ranks_that_a_sketch_misses_are_searched_again(spark, monkeypatch):
 def test_limit_by_text(spark):
     rows = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("c", 4)], "t string, n int")
     assert [r.n for r in sampling.limit_rows(rows, 3, ["t"]).collect()] == [2, 3, 1]
+
+
+def test_numbers_by_group_follow_one_order(spark):
+    df = spark.range(500).select(F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("k"), (F.col("id") * 7 % 500).alias("v"))
+    got = ordering.sequential_index_by_group(df.repartition(7), ["k", F.floor(F.col("v") / 60)], ["k", "v"], "i").orderBy("i").collect()
+    assert [r.i for r in got] == list(range(500))
+    assert [(r.k, r.v) for r in got] == [tuple(r) for r in df.orderBy("k", "v").collect()]
