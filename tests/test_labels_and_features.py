@@ -191,3 +191,15 @@ def test_earlier_version_stays_readable(spark):
     versions.publish(spark.range(5), out)
     assert first.count() == 3
     assert spark.read.parquet(versions.current_version(spark, out)).count() == 5
+
+
+def test_customers_can_be_scored_from_the_features_kept_with_the_clean_table(spark, tmp_path):
+    i = F.col("id")
+    extract = spark.range(60).select(
+        (i % 50).alias("customer_id"), F.when(i % 7 > 0, F.concat(F.lit("C"), i % 3)).alias("country"),
+        F.when(i % 11 > 0, F.date_add(F.lit("2020-01-01").cast("date"), (i * 37 % 900).cast("int"))).alias("signup_date"),
+        (i % 4 == 0).alias("marketing_opt_in"), (i % 50 % 6).alias("total_orders"), (i % 50 * 1.5).alias("avg_order_value"),
+        (i % 50 * 3).cast("int").alias("days_since_last_order"), (i % 50 % 2).cast("int").alias("churned"))
+    features.write_clean_features(spark, extract, str(tmp_path))
+    kept = features.transform_features(features.read_known_features(spark, str(tmp_path)))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, features.transform_features(extract).collect()))
