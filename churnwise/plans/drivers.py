@@ -19,7 +19,7 @@ def churn_drivers(model: PipelineModel, test: DataFrame, shuffles: int = SHUFFLE
 
     In a shuffle each customer gets the value of another one, chosen by a seeded hash of the
     keys, so every value is used as often as before and reruns agree. All shuffles are made by
-    one distributed sort, and all shuffled rows are scored in one pass.
+    one distributed sort, and all kinds of shuffled rows are scored in one pass.
     """
     features = model_features(model)
     rows = stored(test.select(KEY, "label", *features), "test_rows")
@@ -38,8 +38,11 @@ def churn_drivers(model: PipelineModel, test: DataFrame, shuffles: int = SHUFFLE
     shuffled = pairs.select("label", versions.alias("row")).select("label", "row.*")
 
     def correct(df: DataFrame) -> DataFrame:
-        return predictions(model, df, "feature").groupBy("feature").agg(
-            F.try_divide(F.count_if(F.col("prediction") == F.col("label")), F.count("*")).alias("accuracy"))
+        # Equal rows get equal predictions, so each kind is scored once.
+        kinds = df.groupBy("feature", "label", *features).agg(F.count("*").alias("rows"))
+        scored = predictions(model, kinds.withColumn("kind", F.struct("feature", "rows")), "kind")
+        right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("kind.rows")).otherwise(0))
+        return scored.groupBy(F.col("kind.feature").alias("feature")).agg(F.try_divide(right, F.sum("kind.rows")).alias("accuracy"))
 
     whole = correct(rows.withColumn("feature", F.lit("")))
     return (correct(shuffled).withColumnRenamed("accuracy", "shuffled_accuracy").crossJoin(F.broadcast(whole.select("accuracy")))

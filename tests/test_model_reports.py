@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise import catalog
-from churnwise.plans import features
+from churnwise.plans import drivers, features, training
 
 
 def test_recall_report_agrees_with_training(spark, small):
@@ -45,3 +45,14 @@ def test_new_customers_are_scored(spark, small):
     joined = catalog.feature_extract(spark, small).where(F.col("signup_date") >= "2024-07-01")
     assert len(rows) == joined.count() > 0
     assert all((r.probability is None) == (r.country_encoded is None) for r in rows)
+
+
+def test_drivers_score_equal_customers_once(spark, monkeypatch):
+    i = F.col("id")
+    rows = spark.range(400).select(i.alias("customer_id"), (i % 4).cast("double").alias("a"), (i % 2).cast("double").alias("label"))
+    model = training.scaled_pipeline(["a"], training.decision_tree()).fit(rows)
+    scored, predict = [], drivers.predictions
+    monkeypatch.setattr(drivers, "predictions", lambda model, df, key: scored.append(df.count()) or predict(model, df, key))
+    found = drivers.churn_drivers(model, rows).first()
+    assert found["accuracy"] == 1 and 0.3 < found["shuffled_accuracy"] < 0.7
+    assert max(scored) <= 4 * 2  # values of a, labels
